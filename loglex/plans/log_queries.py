@@ -172,3 +172,212 @@ def approx_top_paths(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """
     log = _log(spark, tables_dir).select("path")
     return K.heavy_hitters(log, "path", share, "est_hits", max_items=1 << 14, cutoff=share * 0.95)
+
+
+# ---------------------------------------------------------------------------------
+# Expected results stated in DuckDB SQL over the same tables (views access_lines,
+# log_files, hosts). They state each field rule directly and are used by the tests
+# as an independent check of the Spark jobs.
+
+# The typed log table, one row per access_lines row.
+ACCESS_LOG_SQL = r"""
+WITH s1 AS (
+  SELECT *, string_split(regexp_replace(line, '"+$', ''), '"') AS pc FROM access_lines
+), s2 AS (
+  SELECT *,
+    CASE WHEN len(pc) >= 3 THEN string_split(rtrim(pc[2], ' '), ' ') END AS req,
+    CASE WHEN len(pc) >= 3 THEN pc[3] END AS tl
+  FROM s1
+), s3 AS (
+  SELECT *,
+    string_split_regex(regexp_replace(tl, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[ \t\n\x0B\f\r]+') AS tt,
+    string_split_regex(tl, '[ \t\n\x0B\f\r]+') AS ut
+  FROM s2
+)
+SELECT log_file, byte_offset, line, received_at,
+  CASE WHEN NOT regexp_full_match(line, '[ \t\n\x0B\f\r]+')
+       THEN regexp_extract(line, '^([^ \t\n\x0B\f\r]*)', 1) END AS client,
+  req[1] AS method,
+  req[2] AS path,
+  CASE WHEN len(tt) >= 2 THEN tt[1] END AS status,
+  CASE WHEN regexp_full_match(ut[2], '[+-]?[0-9]{1,10}') THEN TRY_CAST(ut[2] AS INTEGER) END AS tail_int,
+  CASE WHEN len(tt) >= 2 AND regexp_full_match(tt[2], '[+-]?[0-9]{1,19}') THEN TRY_CAST(tt[2] AS BIGINT) END AS bytes,
+  CAST(try_strptime(regexp_extract(line, '^[^"\[]*\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4})', 1), '%d/%b/%Y') AS DATE) AS day,
+  pc
+FROM s3
+"""
+
+# Lines with their written local time and logged instant (local time minus offset).
+STAMPED_LINES_SQL = r"""
+WITH m AS (
+  SELECT *, regexp_extract(line,
+    '^[^"\[]*\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\]',
+    ['t', 's', 'h', 'm']) AS g
+  FROM access_lines
+), t AS (
+  SELECT *, try_strptime(g.t, '%d/%b/%Y:%H:%M:%S') AS local_time,
+    CASE WHEN g.s = '-' THEN -1 ELSE 1 END * (TRY_CAST(g.h AS INTEGER) * 60 + TRY_CAST(g.m AS INTEGER)) AS off
+  FROM m
+)
+SELECT *, CAST(local_time - to_minutes(off) AS TIMESTAMP) AS logged_at FROM t
+"""
+
+
+def _with_log(body: str) -> str:
+    return f"WITH log AS ({ACCESS_LOG_SQL})\n{body}"
+
+
+def _with_stamps(body: str) -> str:
+    return f"WITH st AS ({STAMPED_LINES_SQL})\n{body}"
+
+
+ACCESS_LOG_TABLE_SQL = _with_log(
+    "SELECT log_file, byte_offset, client, method, path, status, tail_int, bytes, day FROM log"
+)
+HITS_PER_STATUS_SQL = _with_log("SELECT status, count(*) AS hits FROM log WHERE status IS NOT NULL GROUP BY status")
+HITS_PER_DAY_SQL = _with_log("SELECT day, count(*) AS hits FROM log WHERE day IS NOT NULL GROUP BY day")
+BYTES_PER_DAY_SQL = _with_log(
+    "SELECT day, CAST(sum(bytes) AS BIGINT) AS total_bytes, count(*) AS sized_lines FROM log "
+    "WHERE day IS NOT NULL AND bytes IS NOT NULL GROUP BY day"
+)
+HITS_PER_METHOD_STATUS_SQL = _with_log(
+    "SELECT method, status, count(*) AS hits FROM log WHERE method IS NOT NULL AND status IS NOT NULL "
+    "GROUP BY method, status"
+)
+HITS_PER_DIRECTORY_SQL = _with_log(
+    "SELECT directory, count(*) AS hits FROM (SELECT regexp_extract(split_part(path, '?', 1), '^(.*/)', 1) "
+    "AS directory FROM log WHERE path IS NOT NULL) WHERE directory <> '' GROUP BY directory"
+)
+ERROR_SHARE_PER_PATH_SQL = _with_log(
+    "SELECT path, count(*) AS hits, count(*) FILTER (WHERE regexp_full_match(status, '[45][0-9]{2}')) AS errors, "
+    "CAST(count(*) FILTER (WHERE regexp_full_match(status, '[45][0-9]{2}')) AS DOUBLE) / count(*) AS error_share "
+    "FROM log WHERE path IS NOT NULL GROUP BY path"
+)
+TOP_PATHS_PER_DAY_SQL = _with_log(
+    "SELECT day, rank, path, hits FROM (SELECT day, path, hits, CAST(row_number() OVER "
+    "(PARTITION BY day ORDER BY hits DESC, path) AS INTEGER) AS rank FROM (SELECT day, path, count(*) AS hits "
+    "FROM log WHERE day IS NOT NULL AND path IS NOT NULL GROUP BY day, path)) WHERE rank <= 3"
+)
+NOT_FOUND_TOP_PATHS_SQL = _with_log(
+    "SELECT CAST(row_number() OVER (ORDER BY hits DESC, path) AS INTEGER) AS rank, path, hits FROM "
+    "(SELECT path, count(*) AS hits FROM log WHERE status = '404' AND path IS NOT NULL GROUP BY path) "
+    "ORDER BY hits DESC, path LIMIT 10"
+)
+DISTINCT_CLIENTS_PER_DAY_SQL = _with_log(
+    "SELECT day, count(DISTINCT client) AS clients FROM log WHERE day IS NOT NULL GROUP BY day"
+)
+HITS_PER_HOUR_SQL = _with_stamps(
+    "SELECT CAST(local_time AS DATE) AS day, CAST(hour(local_time) AS INTEGER) AS hour, count(*) AS hits "
+    "FROM st WHERE local_time IS NOT NULL GROUP BY 1, 2"
+)
+CLIENT_HIT_COUNTS_SQL = _with_log("SELECT client, count(*) AS hits FROM log WHERE client IS NOT NULL GROUP BY client")
+CLIENT_BYTES_SQL = _with_log(
+    "SELECT client, CAST(sum(bytes) AS BIGINT) AS total_bytes, count(*) AS sized_lines FROM log "
+    "WHERE client IS NOT NULL AND bytes IS NOT NULL GROUP BY client"
+)
+TOP_PATHS_K_SQL = _with_log(
+    "SELECT CAST(row_number() OVER (ORDER BY hits DESC, path) AS INTEGER) AS rank, path, hits FROM "
+    "(SELECT path, count(*) AS hits FROM log WHERE path IS NOT NULL GROUP BY path) ORDER BY hits DESC, path LIMIT 10"
+)
+TOP_CLIENTS_TIES_KEPT_SQL = _with_log(
+    "SELECT CAST(row_number() OVER (ORDER BY hits DESC, client) AS INTEGER) AS rank, client, hits FROM "
+    "(SELECT client, count(*) AS hits FROM log WHERE client IS NOT NULL GROUP BY client) "
+    "ORDER BY hits DESC, client LIMIT 3"
+)
+CLIENT_DAY_HITS_SQL = _with_log(
+    "SELECT client, day, count(*) AS hits FROM log WHERE client IS NOT NULL AND day IS NOT NULL GROUP BY client, day"
+)
+BUSIEST_MINUTES_SQL = _with_stamps(
+    "SELECT CAST(row_number() OVER (ORDER BY hits DESC, minute) AS INTEGER) AS rank, minute, hits FROM "
+    "(SELECT date_trunc('minute', logged_at) AS minute, count(*) AS hits FROM st WHERE logged_at IS NOT NULL "
+    "GROUP BY 1) ORDER BY hits DESC, minute LIMIT 10"
+)
+BYTES_STATS_PER_STATUS_SQL = _with_log(
+    "SELECT status, count(*) AS sized_lines, min(bytes) AS min_bytes, max(bytes) AS max_bytes, "
+    "avg(bytes) AS avg_bytes FROM log WHERE status IS NOT NULL AND bytes IS NOT NULL GROUP BY status"
+)
+USER_AGENT_HITS_SQL = _with_log("SELECT pc[6] AS agent, count(*) AS hits FROM log WHERE len(pc) >= 6 GROUP BY 1")
+REFERER_HITS_SQL = _with_log("SELECT pc[4] AS referer, count(*) AS hits FROM log WHERE len(pc) >= 4 GROUP BY 1")
+MALFORMED_LINE_COUNTS_SQL = _with_log(
+    "SELECT kind, count(*) AS lines FROM (SELECT CASE "
+    "WHEN regexp_full_match(line, '[ \t\n\x0B\f\r]*') THEN 'blank' WHEN len(pc) < 3 THEN 'no_request' "
+    "WHEN status IS NULL THEN 'no_status' WHEN bytes IS NULL THEN 'no_bytes' ELSE 'ok' END AS kind FROM log) "
+    "GROUP BY kind"
+)
+ACCESS_LOG_DEDUP_SQL = (
+    "SELECT log_file, byte_offset, any_value(line) AS line, min(received_at) AS received_at, count(*) AS copies "
+    "FROM access_lines GROUP BY log_file, byte_offset"
+)
+DUPLICATE_DELIVERY_REPORT_SQL = (
+    "SELECT log_file, count(*) AS rows, count(DISTINCT byte_offset) AS distinct_lines, "
+    "count(*) - count(DISTINCT byte_offset) AS repeated_rows FROM access_lines GROUP BY log_file"
+)
+LOG_MANIFEST_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT log_file, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS delivered_bytes
+  FROM (SELECT DISTINCT log_file, byte_offset, line FROM access_lines) GROUP BY log_file
+)
+SELECT coalesce(f.log_file, d.log_file) AS log_file, f.size_bytes AS listed_size,
+  coalesce(d.lines, 0) AS lines, coalesce(d.delivered_bytes, 0) AS delivered_bytes,
+  CASE WHEN f.log_file IS NULL THEN 'unlisted' WHEN coalesce(d.lines, 0) = 0 THEN 'missing'
+       WHEN f.size_bytes = coalesce(d.delivered_bytes, 0) THEN 'match' ELSE 'mismatch' END AS state
+FROM log_files f FULL OUTER JOIN d ON f.log_file = d.log_file
+"""
+LATE_LINE_REPORT_SQL = _with_stamps(
+    "SELECT CAST(local_time AS DATE) AS day, count(*) AS lines, "
+    "count(*) FILTER (WHERE received_at > logged_at + INTERVAL 1 HOUR) AS late_lines "
+    "FROM st WHERE logged_at IS NOT NULL GROUP BY 1"
+)
+HITS_PER_SITE_SQL = (
+    "SELECT h.site, count(*) AS hits FROM access_lines a LEFT JOIN log_files f ON a.log_file = f.log_file "
+    "LEFT JOIN hosts h ON f.host_id = h.host_id GROUP BY h.site"
+)
+HOST_OFFSET_CHECK_SQL = r"""
+WITH o AS (
+  SELECT log_file, regexp_extract(line, '^[^"\[]*\[[^\]"]*? ([+-])([0-9]{2})([0-9]{2})\]', ['s', 'h', 'm']) AS g
+  FROM access_lines WHERE regexp_matches(line, '^[^"\[]*\[[^\]"]*? ([+-])([0-9]{2})([0-9]{2})\]')
+)
+SELECT h.host_id, h.host_name, count(*) AS lines,
+  count(*) FILTER (WHERE CASE WHEN g.s = '-' THEN -1 ELSE 1 END * (CAST(g.h AS INTEGER) * 60 + CAST(g.m AS INTEGER))
+                         <> h.utc_offset_minutes) AS mismatched
+FROM o JOIN log_files f ON o.log_file = f.log_file JOIN hosts h ON f.host_id = h.host_id
+GROUP BY h.host_id, h.host_name
+"""
+CLIENT_SESSIONS_SQL = r"""
+WITH st AS (""" + STAMPED_LINES_SQL + r"""),
+ev AS (
+  SELECT CASE WHEN NOT regexp_full_match(line, '[ \t\n\x0B\f\r]+')
+              THEN regexp_extract(line, '^([^ \t\n\x0B\f\r]*)', 1) END AS client, logged_at
+  FROM st
+), f AS (
+  SELECT *, CASE WHEN lag(logged_at) OVER w IS NULL OR logged_at > lag(logged_at) OVER w + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS st
+  FROM ev WHERE client IS NOT NULL AND logged_at IS NOT NULL WINDOW w AS (PARTITION BY client ORDER BY logged_at)
+), g AS (
+  SELECT *, sum(st) OVER (PARTITION BY client ORDER BY logged_at ROWS UNBOUNDED PRECEDING) AS sid FROM f
+)
+SELECT client, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS hits
+FROM g GROUP BY client, sid
+"""
+PATH_TRANSITIONS_SQL = r"""
+WITH st AS (""" + STAMPED_LINES_SQL + r"""),
+ev AS (
+  SELECT CASE WHEN NOT regexp_full_match(line, '[ \t\n\x0B\f\r]+')
+              THEN regexp_extract(line, '^([^ \t\n\x0B\f\r]*)', 1) END AS client, logged_at, log_file, byte_offset,
+         CASE WHEN len(string_split(regexp_replace(line, '"+$', ''), '"')) >= 3
+              THEN string_split(rtrim(string_split(regexp_replace(line, '"+$', ''), '"')[2], ' '), ' ')[2] END AS path
+  FROM st
+), f AS (
+  SELECT *, CASE WHEN lag(logged_at) OVER w IS NULL OR logged_at > lag(logged_at) OVER w + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS st
+  FROM ev WHERE client IS NOT NULL AND logged_at IS NOT NULL
+  WINDOW w AS (PARTITION BY client ORDER BY logged_at, log_file, byte_offset)
+), g AS (
+  SELECT *, sum(st) OVER (PARTITION BY client ORDER BY logged_at, log_file, byte_offset ROWS UNBOUNDED PRECEDING) AS sid
+  FROM f
+), p AS (
+  SELECT path, lag(path) OVER (PARTITION BY client, sid ORDER BY logged_at, log_file, byte_offset) AS prev
+  FROM g WHERE path IS NOT NULL
+)
+SELECT prev AS from_path, path AS to_path, count(*) AS transitions FROM p WHERE prev IS NOT NULL GROUP BY 1, 2
+"""

@@ -24,6 +24,7 @@ from loglex.functions import access_log as A
 from loglex.functions.text import check_n
 from loglex.operators import access_log as L
 from loglex.operators import text as X
+from loglex.plans.log_queries import ACCESS_LOG_SQL as _LOG_SQL
 from loglex.session import scratch_path
 from loglex.sources import tables
 from loglex.sources.fs import refuse_existing
@@ -299,3 +300,90 @@ def log_report_suite(spark: SparkSession, tables_dir: str, client: str = "203.0.
 def log_report_suite_job(spark: SparkSession, input_path: str, output_root: str, work_path: str, client: str = "203.0.113.7") -> None:
     """Batch entry point: raw log text under ``input_path``, reports under ``output_root``."""
     run_report_suite(spark, read_lines(spark, input_path), output_root, work_path, client)
+
+
+# ---------------------------------------------------------------------------------
+# Expected report rows stated in DuckDB SQL over the same tables, used by the tests.
+
+
+
+def _on_log(body: str) -> str:
+    return f"WITH log AS ({_LOG_SQL})\n{body}"
+
+
+DIRECTORY_HITS_REPORT_SQL = _on_log(
+    "SELECT '/images/smilies/' AS directory, count(*) AS hits FROM log "
+    "WHERE starts_with(path, '/images/smilies/') HAVING count(*) > 0"
+)
+CLIENT_HITS_REPORT_SQL = _on_log(
+    "SELECT client, count(*) AS hits FROM log WHERE client = '203.0.113.7' GROUP BY client"
+)
+METHOD_COUNTS_REPORT_SQL = _on_log(
+    "SELECT method, count(*) AS hits FROM log WHERE method IN "
+    "('GET', 'HEAD', 'POST', 'PUT', 'DELETE', 'TRACE', 'OPTIONS', 'PROPFIND', 'SEARCH', 'TRACK') GROUP BY method"
+)
+TOP_PATH_REPORT_SQL = _on_log(
+    "SELECT path, count(*) AS hits FROM log WHERE path IS NOT NULL GROUP BY path ORDER BY hits DESC, path LIMIT 1"
+)
+TOP_CLIENT_REPORT_SQL = _on_log(
+    "SELECT client, count(*) AS hits FROM log WHERE client IS NOT NULL GROUP BY client "
+    "ORDER BY hits DESC, client LIMIT 1"
+)
+METHOD_HITS_REPORT_SQL = _on_log("SELECT method, count(*) AS hits FROM log WHERE method = 'POST' GROUP BY method")
+STATUS_HITS_REPORT_SQL = _on_log("SELECT status, count(*) AS hits FROM log WHERE status = '404' GROUP BY status")
+DATE_STATUS_SUM_REPORT_SQL = _on_log(
+    "SELECT '19/Dec/2020' AS date_text, CAST(sum(tail_int) AS BIGINT) AS total FROM log "
+    "WHERE contains(line, '19/Dec/2020') AND tail_int IS NOT NULL HAVING count(*) > 0"
+)
+DAY_BYTES_REPORT_SQL = _on_log(
+    "SELECT day, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM log "
+    "WHERE day = DATE '2020-12-19' AND bytes IS NOT NULL GROUP BY day"
+)
+TOP_CLIENTS_BY_HITS_REPORT_SQL = _on_log(
+    "SELECT max(client) AS client, hits FROM (SELECT client, count(*) AS hits FROM log WHERE client IS NOT NULL "
+    "GROUP BY client) GROUP BY hits ORDER BY hits DESC LIMIT 3"
+)
+TOP_CLIENTS_BY_BYTES_REPORT_SQL = _on_log(
+    "SELECT client, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM log WHERE client IS NOT NULL AND bytes IS NOT NULL "
+    "GROUP BY client ORDER BY total_bytes DESC, client LIMIT 3"
+)
+
+
+def _strip_with(sql: str) -> str:
+    """The body of one of the report statements above, for use inside a union."""
+    return sql[len(_on_log("")):]
+
+
+LOG_REPORT_SUITE_SQL = _on_log(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, CAST({key} AS VARCHAR) AS key, CAST({value} AS BIGINT) AS value "
+        f"FROM ({_strip_with(sql)})"
+        for name, key, value, sql in [
+            ("directory_hits_report", "directory", "hits", DIRECTORY_HITS_REPORT_SQL),
+            ("client_hits_report", "client", "hits", CLIENT_HITS_REPORT_SQL),
+            ("method_counts_report", "method", "hits", METHOD_COUNTS_REPORT_SQL),
+            ("top_path_report", "path", "hits", TOP_PATH_REPORT_SQL),
+            ("top_client_report", "client", "hits", TOP_CLIENT_REPORT_SQL),
+            ("method_hits_report", "method", "hits", METHOD_HITS_REPORT_SQL),
+            ("status_hits_report", "status", "hits", STATUS_HITS_REPORT_SQL),
+            ("date_status_sum_report", "date_text", "total", DATE_STATUS_SUM_REPORT_SQL),
+            ("day_bytes_report", "day", "total_bytes", DAY_BYTES_REPORT_SQL),
+            ("top_clients_by_hits_report", "client", "hits", TOP_CLIENTS_BY_HITS_REPORT_SQL),
+            ("top_clients_by_bytes_report", "client", "total_bytes", TOP_CLIENTS_BY_BYTES_REPORT_SQL),
+        ]
+    )
+)
+
+# Words of corpus_lines: maximal runs of characters other than space, tab, LF, CR, FF.
+_WORDS = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
+
+WORD_COUNT_REPORT_SQL = (
+    f"SELECT word, count(*) AS freq FROM (SELECT unnest({_WORDS}) AS word FROM corpus_lines) GROUP BY word"
+)
+NGRAM_FREQUENCY_REPORT_SQL = r"""
+SELECT substring(word, i, 2) AS ngram, count(*) AS freq FROM (
+  SELECT word, unnest(generate_series(1, length(word) - 1)) AS i FROM (
+    SELECT unnest(regexp_extract_all(regexp_replace(line, '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g'), '[^ \t\n\r\f]+')) AS word
+    FROM corpus_lines) WHERE length(word) >= 2)
+GROUP BY 1
+"""

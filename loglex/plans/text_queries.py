@@ -126,3 +126,95 @@ def merged_word_reports(report_rows: DataFrame, prefix: str = "reports/wordcount
 
 def report_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_word_reports(tables.report_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------
+# Expected results stated in DuckDB SQL over the same tables, used by the tests.
+# Words: maximal runs of characters other than space, tab, LF, CR and form feed.
+# Cleaning: delete all but ASCII letters, digits, space, tab, LF, VT, FF and CR.
+
+_WORDS = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
+_CLEAN = r"regexp_replace(line, '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g')"
+_CLEAN_WORDS = r"regexp_extract_all(" + _CLEAN + r", '[^ \t\n\r\f]+')"
+
+
+def _ngram_rows(n: int, keep: str) -> str:
+    return (
+        f"SELECT {keep}, substring(word, i, {n}) AS ngram FROM (SELECT {keep}, word, "
+        f"unnest(generate_series(1, length(word) - {n - 1})) AS i FROM (SELECT {keep}, "
+        f"unnest({_CLEAN_WORDS}) AS word FROM corpus_lines) WHERE length(word) >= {n})"
+    )
+
+
+WORD_TOKENS_SQL = (
+    f"SELECT corpus_file, line_no, CAST(generate_subscripts(w, 1) AS INTEGER) AS position, unnest(w) AS word "
+    f"FROM (SELECT corpus_file, line_no, {_WORDS} AS w FROM corpus_lines)"
+)
+CLEAN_TEXT_SQL = f"SELECT corpus_file, line_no, {_CLEAN} AS text FROM corpus_lines"
+CHAR_NGRAMS_SQL = (
+    "SELECT corpus_file, line_no, CAST(position AS INTEGER) AS position, CAST(i AS INTEGER) AS start, "
+    "substring(word, i, 3) AS ngram FROM (SELECT corpus_file, line_no, position, word, "
+    "unnest(generate_series(1, length(word) - 2)) AS i FROM (SELECT corpus_file, line_no, "
+    "generate_subscripts(w, 1) AS position, unnest(w) AS word FROM (SELECT corpus_file, line_no, "
+    f"{_CLEAN_WORDS} AS w FROM corpus_lines)) WHERE length(word) >= 3)"
+)
+DOCUMENTS_WORD_COUNT_SQL = (
+    r"SELECT word, count(*) AS freq FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word "
+    r"FROM documents) GROUP BY word"
+)
+DOCUMENTS_NGRAM_FREQUENCY_SQL = (
+    r"SELECT substring(word, i, 2) AS ngram, count(*) AS freq FROM (SELECT word, "
+    r"unnest(generate_series(1, length(word) - 1)) AS i FROM (SELECT unnest(regexp_extract_all("
+    r"regexp_replace(text, '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g'), '[^ \t\n\r\f]+')) AS word FROM documents) "
+    r"WHERE length(word) >= 2) GROUP BY 1"
+)
+WORD_COUNT_PER_FILE_SQL = (
+    f"SELECT corpus_file, word, count(*) AS freq FROM (SELECT corpus_file, unnest({_WORDS}) AS word "
+    "FROM corpus_lines) GROUP BY corpus_file, word"
+)
+TOP_WORDS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY freq DESC, word) AS INTEGER) AS rank, word, freq FROM "
+    f"(SELECT word, count(*) AS freq FROM (SELECT unnest({_WORDS}) AS word FROM corpus_lines) GROUP BY word) "
+    "ORDER BY freq DESC, word LIMIT 20"
+)
+VOCABULARY_PER_FILE_SQL = (
+    "SELECT corpus_file, count(*) AS lines, count(*) FILTER (WHERE len(w) = 0) AS blank_lines, "
+    "CAST(sum(len(w)) AS BIGINT) AS words, "
+    "(SELECT count(DISTINCT x) FROM (SELECT unnest(flatten(list(w))) AS x)) AS distinct_words "
+    f"FROM (SELECT corpus_file, {_WORDS} AS w FROM corpus_lines) GROUP BY corpus_file"
+)
+NGRAM_FREQUENCY_PER_LANG_SQL = f"SELECT lang, ngram, count(*) AS freq FROM ({_ngram_rows(2, 'lang')}) GROUP BY lang, ngram"
+TOP_NGRAMS_PER_LANG_SQL = (
+    "SELECT lang, rank, ngram, freq FROM (SELECT lang, ngram, freq, CAST(row_number() OVER (PARTITION BY lang "
+    "ORDER BY freq DESC, ngram) AS INTEGER) AS rank FROM (SELECT lang, ngram, count(*) AS freq FROM "
+    f"({_ngram_rows(3, 'lang')}) GROUP BY lang, ngram)) WHERE rank <= 10"
+)
+WORD_LENGTH_HISTOGRAM_SQL = (
+    "SELECT CAST(length(word) AS INTEGER) AS length, count(*) AS words FROM "
+    f"(SELECT unnest({_WORDS}) AS word FROM corpus_lines) GROUP BY 1"
+)
+REPEATED_LINES_SQL = (
+    "SELECT line, count(DISTINCT corpus_file) AS files, count(*) AS occurrences FROM corpus_lines "
+    r"WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*') GROUP BY line HAVING count(DISTINCT corpus_file) >= 2"
+)
+SORTED_REPORT_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY word) AS INTEGER) AS position, word, freq FROM "
+    f"(SELECT word, count(*) AS freq FROM (SELECT unnest({_WORDS}) AS word FROM corpus_lines) GROUP BY word) "
+    "ORDER BY word LIMIT 100"
+)
+TEXT_LINE_SCAN_SQL = "SELECT line FROM corpus_lines"
+REPORT_WRITE_ROUNDTRIP_SQL = (
+    f"SELECT word, count(*) AS freq FROM (SELECT unnest({_WORDS}) AS word FROM corpus_lines) GROUP BY word"
+)
+# A valid report line: a tab, then after one trailing CR an optional '-' and 1 to 19 digits fitting bigint.
+_REPORT_PARTS = (
+    r"SELECT *, regexp_extract(line, '^((?s).*)\t(-?[0-9]{1,19})\r?$', ['k', 'v']) AS g FROM report_lines"
+)
+REPORT_READ_BACK_SQL = (
+    f"SELECT report_file, line_no, g.k AS key, TRY_CAST(g.v AS BIGINT) AS value FROM ({_REPORT_PARTS}) "
+    r"WHERE regexp_matches(line, '^(?s).*\t-?[0-9]{1,19}\r?$') AND TRY_CAST(g.v AS BIGINT) IS NOT NULL"
+)
+REPORT_MERGE_SQL = (
+    "SELECT key AS word, CAST(sum(value) AS BIGINT) AS total, count(DISTINCT report_file) AS files FROM "
+    f"({REPORT_READ_BACK_SQL}) WHERE starts_with(report_file, 'reports/wordcount-') GROUP BY key"
+)
