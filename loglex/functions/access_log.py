@@ -36,9 +36,7 @@ MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 # Written day and written local time with offset, inside the first [...] before any quote.
 DAY_PATTERN = r'^[^"\[]*\[(\d{2}/[A-Za-z]{3}/\d{4})'
-STAMP_PATTERN = (
-    r'^[^"\[]*\[(\d{2})/([A-Z][a-z]{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\]'
-)
+STAMP_PATTERN = r'^[^"\[]*\[(\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]'
 OFFSET_PATTERN = r'^[^"\[]*\[[^\]"]*? ([+-])(\d{2})(\d{2})\]'
 
 # Standard methods counted by the method reports; PATCH and CONNECT are not in it.
@@ -49,12 +47,17 @@ DEFAULT_METHODS = (
 
 def parse_long(token: Column) -> Column:
     """Decimal ASCII digits with an optional sign as bigint; anything else NULL."""
-    return F.when(token.rlike(r"^[+-]?[0-9]{1,19}\z"), token.try_cast("bigint"))
+    return F.regexp_extract(token, r"^([+-]?[0-9]{1,19})\z", 1).try_cast("bigint")
 
 
 def parse_int(token: Column) -> Column:
     """Decimal ASCII digits with an optional sign as a 32-bit int; anything else NULL."""
-    return F.when(token.rlike(r"^[+-]?[0-9]{1,10}\z"), token.try_cast("int"))
+    return F.regexp_extract(token, r"^([+-]?[0-9]{1,10})\z", 1).try_cast("int")
+
+
+# The expressions below avoid CASE branches around shared parts: an array index
+# that is NULL unless a condition holds yields NULL the same way, and keeps every
+# use of the split array unconditional, so Spark computes it once per row.
 
 
 def client(line: Column) -> Column:
@@ -69,12 +72,17 @@ def pieces(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r'"+\z', ""), '"')
 
 
+def piece(p: Column, index: int, min_pieces: int) -> Column:
+    """Piece ``index`` (0-based) when the line has at least ``min_pieces`` pieces."""
+    return F.get(p, F.when(F.size(p) >= min_pieces, F.lit(index)))
+
+
 def request_tokens(p: Column) -> Column:
-    return F.when(F.size(p) >= 3, F.split(F.rtrim(F.get(p, 1)), " "))
+    return F.split(F.rtrim(piece(p, 1, 3)), " ")
 
 
 def tail(p: Column) -> Column:
-    return F.when(F.size(p) >= 3, F.get(p, 2))
+    return F.get(p, 2)
 
 
 def tail_tokens(t: Column) -> Column:
@@ -83,11 +91,11 @@ def tail_tokens(t: Column) -> Column:
 
 
 def status_of(tt: Column) -> Column:
-    return F.when(F.size(tt) >= 2, F.get(tt, 0))
+    return F.get(tt, F.when(F.size(tt) >= 2, F.lit(0)))
 
 
 def bytes_of(tt: Column) -> Column:
-    return F.when(F.size(tt) >= 2, parse_long(F.get(tt, 1)))
+    return parse_long(F.get(tt, 1))
 
 
 def tail_int_of(t: Column) -> Column:
@@ -98,35 +106,30 @@ def day(line: Column) -> Column:
     return F.try_to_date(F.regexp_extract(line, DAY_PATTERN, 1), "dd/MMM/yyyy")
 
 
-def _stamp_part(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, STAMP_PATTERN, i)
+def stamp(line: Column) -> Column:
+    """The fixed-width ``dd/Mon/yyyy:HH:mm:ss +hhmm`` inside the first [...] before any
+    quote, or '' when the line has none. One regular expression per line; the parts
+    are then cut out by position."""
+    return F.regexp_extract(line, STAMP_PATTERN, 1)
 
 
-def offset_minutes(line: Column) -> Column:
-    """The written UTC offset of the time stamp in minutes (+0100 is 60); NULL if absent."""
-    m = F.regexp_extract(line, OFFSET_PATTERN, 0)
-    sign = F.when(F.regexp_extract(line, OFFSET_PATTERN, 1) == "-", -1).otherwise(1)
-    hours = F.regexp_extract(line, OFFSET_PATTERN, 2).try_cast("int")
-    mins = F.regexp_extract(line, OFFSET_PATTERN, 3).try_cast("int")
-    return F.when(m != "", sign * (hours * 60 + mins))
+def _part(st: Column, pos: int, length: int) -> Column:
+    return F.substring(st, pos, length).try_cast("int")
 
 
 def local_time(line: Column) -> Column:
     """The written local time stamp as timestamp_ntz; NULL if absent or invalid."""
-    month = (F.instr(F.lit(MONTHS), _stamp_part(line, 2)) + 2) / 3
-    month = F.when(F.instr(F.lit(MONTHS), _stamp_part(line, 2)) % 3 == 1, month.cast("int"))
+    st = stamp(line)
+    month_at = F.instr(F.lit(MONTHS), F.substring(st, 4, 3))
+    month = F.when(month_at % 3 == 1, ((month_at + 2) / 3).cast("int"))
     return F.try_make_timestamp_ntz(
-        _stamp_part(line, 3).try_cast("int"),
-        month,
-        _stamp_part(line, 1).try_cast("int"),
-        _stamp_part(line, 4).try_cast("int"),
-        _stamp_part(line, 5).try_cast("int"),
-        _stamp_part(line, 6).try_cast("int"),
+        _part(st, 8, 4), month, _part(st, 1, 2), _part(st, 13, 2), _part(st, 16, 2), _part(st, 19, 2)
     )
 
 
 def logged_at(line: Column) -> Column:
     """The logged instant: written local time minus written offset, as UTC wall clock."""
-    sign = F.when(_stamp_part(line, 7) == "-", -1).otherwise(1)
-    offset = sign * (_stamp_part(line, 8).try_cast("int") * 60 + _stamp_part(line, 9).try_cast("int"))
+    st = stamp(line)
+    sign = F.when(F.substring(st, 22, 1) == "-", -1).otherwise(1)
+    offset = sign * (_part(st, 23, 2) * 60 + _part(st, 25, 2))
     return F.timestamp_add("MINUTE", -offset, local_time(line))

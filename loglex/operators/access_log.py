@@ -224,8 +224,8 @@ def busiest_minutes(lines: DataFrame, k: int = 10, line_col: str = "line") -> Da
 def quoted_piece_hits(lines: DataFrame, index: int, name: str, line_col: str = "line") -> DataFrame:
     """Lines per text of quote piece ``index`` (1-based), for lines that have it."""
     p = A.pieces(F.col(line_col))
-    piece = F.when(F.size(p) >= index, F.get(p, index - 1))
-    return count_by(lines.select(piece.alias(name)).filter(F.col(name).isNotNull()), [name])
+    text = A.piece(p, index - 1, index)
+    return count_by(lines.select(text.alias(name)).filter(F.col(name).isNotNull()), [name])
 
 
 def referer_hits(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -1,18 +1,20 @@
 """Per-client ordering: sessions split by inactivity and path-to-path transitions.
 
 A plain window partitioned by client sorts all of a client's lines in one task,
-which fails when one client sends a large share of the traffic. Here every
-ordered computation is split by (client, time bucket): the window runs inside a
-bucket, and the one value that crosses a bucket edge (the previous row, or the
-latest session start) comes from a summary table with one row per (client,
-bucket). The summary grows with the time span covered, not with the lines.
+which fails when one client sends a large share of the traffic. Here the lines
+are shuffled once, by (client, time bucket). Inside each bucket a window finds
+the local sessions (runs with no gap above the limit) and everything that only
+needs neighbours inside the bucket. What crosses a bucket edge is decided on the
+small table of local sessions: one row per run, so its size per client is bounded
+by the time span covered (at most two runs per gap-length of time plus one per
+bucket), not by the number of lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.functions import access_log as A
@@ -26,54 +28,33 @@ def with_time_bucket(df: DataFrame, ts_col: str, bucket_minutes: int) -> DataFra
     return df.withColumn(BUCKET, F.floor(micros / F.lit(bucket_minutes * 60_000_000)).cast("bigint"))
 
 
-def previous_in_order(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], prefix: str = "prev_"
-) -> DataFrame:
-    """Add ``prefix + c`` for ``c`` in order + carry: that value of the previous row
-    with the same ``keys`` in ``order`` (NULL for the first row).
+def _after_gap(ts, prev_end, gap_minutes: int):
+    return prev_end.isNull() | (ts > F.timestamp_add("MINUTE", F.lit(gap_minutes), prev_end))
 
-    ``df`` must hold the bucket column from :func:`with_time_bucket`, with buckets
-    increasing along ``order``.
-    """
-    row = F.struct(*[F.col(c) for c in (*order, *carry)])
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    with_inside = df.withColumn("_prev_in", F.lag(row).over(inside))
-    last = df.groupBy(*keys, BUCKET).agg(F.max(row).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy(BUCKET)
-    edge = last.select(*keys, BUCKET, F.lag("_last").over(across).alias("_prev_edge"))
-    joined = with_inside.join(edge, [*keys, BUCKET], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_edge"))
-    return joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in (*order, *carry)])
-
-
-def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str) -> DataFrame:
-    """Add ``out``: the greatest non-NULL ``value`` at or before each row per ``keys``."""
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    with_inside = df.withColumn("_in", F.max(value).over(inside))
-    per_bucket = df.groupBy(*keys, BUCKET).agg(F.max(value).alias("_b"))
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select(*keys, BUCKET, F.max("_b").over(before).alias("_prior"))
-    joined = with_inside.join(prior, [*keys, BUCKET], "left")
-    return joined.select(*df.columns, F.coalesce(F.col("_in"), F.col("_prior")).alias(out))
-
-
-def sessionize(
-    events: DataFrame,
-    key: str,
-    ts_col: str,
-    gap_minutes: int = 30,
-    tie_cols: Sequence[str] = (),
-    bucket_minutes: int = 60,
+
+def local_runs(
+    events: DataFrame, key: str, ts_col: str, gap_minutes: int, tie_cols: Sequence[str] = (), bucket_minutes: int = 60
 ) -> DataFrame:
-    """Add ``session_start`` to every event: a gap of more than ``gap_minutes`` after
-    the previous event of the same key starts a new session."""
-    order = [ts_col, *tie_cols]
+    """Add ``local_start``: the first instant of the event's run inside its
+    (key, bucket), a run ending at a gap of more than ``gap_minutes``."""
+    order = [F.col(ts_col), *[F.col(c) for c in tie_cols]]
     staged = with_time_bucket(events, ts_col, bucket_minutes)
-    with_prev = previous_in_order(staged, [key], order, [], prefix="_p_")
-    gap = F.col(ts_col) > F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("_p_" + ts_col))
-    starts = with_prev.withColumn("_start", F.when(F.col("_p_" + ts_col).isNull() | gap, F.col(ts_col)))
-    starts = starts.drop(*["_p_" + c for c in order])
-    return running_max(starts, [key], order, F.col("_start"), "session_start").drop("_start")
+    w = Window.partitionBy(key, BUCKET).orderBy(*order)
+    ts = F.col(ts_col)
+    flagged = staged.withColumn("_start", F.when(_after_gap(ts, F.lag(ts).over(w), gap_minutes), ts))
+    # A range frame gives rows tied in order the same value whatever their order.
+    running = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.withColumn("local_start", F.max("_start").over(running)).drop("_start")
+
+
+def merge_runs(runs: DataFrame, key: str, gap_minutes: int) -> DataFrame:
+    """Add ``session_start`` to a table of runs (key, local_start, local_end, ...):
+    consecutive runs of a key at most ``gap_minutes`` apart form one session."""
+    w = Window.partitionBy(key).orderBy("local_start")
+    start = F.col("local_start")
+    flagged = runs.withColumn("_s", F.when(_after_gap(start, F.lag("local_end").over(w), gap_minutes), start))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.withColumn("session_start", F.max("_s").over(running)).drop("_s")
 
 
 def client_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -84,13 +65,24 @@ def client_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).filter(F.col("client").isNotNull() & F.col("logged_at").isNotNull())
 
 
+def sessions_of(events: DataFrame, key: str, ts_col: str, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """(key, session_start, session_end, hits) of events split by inactivity."""
+    runs = (
+        local_runs(events.select(key, ts_col), key, ts_col, gap_minutes, bucket_minutes=bucket_minutes)
+        .groupBy(key, BUCKET, "local_start")
+        .agg(F.max(ts_col).alias("local_end"), F.count(F.lit(1)).alias("n"))
+    )
+    return merge_runs(runs, key, gap_minutes).groupBy(key, "session_start").agg(
+        F.max("local_end").alias("session_end"), F.sum("n").cast("bigint").alias("hits")
+    )
+
+
 def client_sessions(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """(client, session_start, session_end, hits) per inactivity-separated session."""
-    events = client_events(lines).select("client", "logged_at")
-    with_session = sessionize(events, "client", "logged_at", gap_minutes, bucket_minutes=bucket_minutes)
-    return with_session.groupBy("client", "session_start").agg(
-        F.max("logged_at").alias("session_end"), F.count(F.lit(1)).alias("hits")
-    ).select("client", "session_start", "session_end", "hits")
+    events = client_events(lines)
+    return sessions_of(events, "client", "logged_at", gap_minutes, bucket_minutes).select(
+        "client", "session_start", "session_end", "hits"
+    )
 
 
 def path_transitions(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
@@ -99,16 +91,35 @@ def path_transitions(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: in
     Sessions come from all lines with a client and instant; lines without a path
     are then dropped, and each remaining line pairs with the previous remaining
     line of its session, ordered by instant, log_file and byte_offset.
+
+    Pairs inside one run are found by the bucket window. A pair across runs links
+    the last path of one run to the first path of the next run with a path in the
+    same session; those come from the table of runs.
     """
     p = A.pieces(F.col("line"))
     events = client_events(lines).select(
         "client", "logged_at", "log_file", "byte_offset", F.get(A.request_tokens(p), 1).alias("path")
     )
     ties = ["log_file", "byte_offset"]
-    with_session = sessionize(events, "client", "logged_at", gap_minutes, ties, bucket_minutes)
-    with_paths = with_time_bucket(with_session.filter(F.col("path").isNotNull()), "logged_at", bucket_minutes)
-    paired = previous_in_order(with_paths, ["client"], ["logged_at", *ties], ["path", "session_start"])
-    same = paired.filter(F.col("prev_session_start") == F.col("session_start"))
-    return same.groupBy(F.col("prev_path").alias("from_path"), F.col("path").alias("to_path")).agg(
-        F.count(F.lit(1)).alias("transitions")
+    order = ["logged_at", *ties]
+    runs = local_runs(events, "client", "logged_at", gap_minutes, ties, bucket_minutes)
+
+    w = Window.partitionBy("client", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    path_row = F.when(F.col("path").isNotNull(), F.struct(F.col("local_start").alias("s"), F.col("path").alias("p")))
+    with_prev = runs.withColumn("_prev", F.last(path_row, ignorenulls=True).over(w))
+    inner = with_prev.filter(F.col("path").isNotNull() & (F.col("_prev.s") == F.col("local_start"))).select(
+        F.col("_prev.p").alias("from_path"), F.col("path").alias("to_path")
     )
+
+    ordered_path = F.when(F.col("path").isNotNull(), F.struct(*[F.col(c) for c in order], F.col("path").alias("p")))
+    run_table = runs.groupBy("client", BUCKET, "local_start").agg(
+        F.max("logged_at").alias("local_end"),
+        F.min(ordered_path)["p"].alias("first_path"),
+        F.max(ordered_path)["p"].alias("last_path"),
+    )
+    sessions = merge_runs(run_table, "client", gap_minutes).filter(F.col("first_path").isNotNull())
+    ws = Window.partitionBy("client", "session_start").orderBy("local_start")
+    across = sessions.withColumn("from_path", F.lag("last_path").over(ws)).filter(F.col("from_path").isNotNull())
+    across = across.select("from_path", F.col("first_path").alias("to_path"))
+
+    return inner.unionByName(across).groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("transitions"))

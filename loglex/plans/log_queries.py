@@ -354,7 +354,7 @@ ev AS (
                  THEN 1 ELSE 0 END AS st
   FROM ev WHERE client IS NOT NULL AND logged_at IS NOT NULL WINDOW w AS (PARTITION BY client ORDER BY logged_at)
 ), g AS (
-  SELECT *, sum(st) OVER (PARTITION BY client ORDER BY logged_at ROWS UNBOUNDED PRECEDING) AS sid FROM f
+  SELECT *, sum(st) OVER (PARTITION BY client ORDER BY logged_at RANGE UNBOUNDED PRECEDING) AS sid FROM f
 )
 SELECT client, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS hits
 FROM g GROUP BY client, sid
@@ -373,7 +373,7 @@ ev AS (
   FROM ev WHERE client IS NOT NULL AND logged_at IS NOT NULL
   WINDOW w AS (PARTITION BY client ORDER BY logged_at, log_file, byte_offset)
 ), g AS (
-  SELECT *, sum(st) OVER (PARTITION BY client ORDER BY logged_at, log_file, byte_offset ROWS UNBOUNDED PRECEDING) AS sid
+  SELECT *, sum(st) OVER (PARTITION BY client ORDER BY logged_at, log_file, byte_offset RANGE UNBOUNDED PRECEDING) AS sid
   FROM f
 ), p AS (
   SELECT path, lag(path) OVER (PARTITION BY client, sid ORDER BY logged_at, log_file, byte_offset) AS prev
