@@ -133,3 +133,12 @@ def logged_at(line: Column) -> Column:
     sign = F.when(F.substring(st, 22, 1) == "-", -1).otherwise(1)
     offset = sign * (_part(st, 23, 2) * 60 + _part(st, 25, 2))
     return F.timestamp_add("MINUTE", -offset, local_time(line))
+
+
+def offset_minutes(line: Column) -> Column:
+    """The written UTC offset after the time inside the first [...] before any quote,
+    in minutes (+0100 is 60); NULL if absent."""
+    sign = F.when(F.regexp_extract(line, OFFSET_PATTERN, 1) == "-", -1).otherwise(1)
+    hours = F.regexp_extract(line, OFFSET_PATTERN, 2).try_cast("int")
+    mins = F.regexp_extract(line, OFFSET_PATTERN, 3).try_cast("int")
+    return sign * (hours * 60 + mins)
