@@ -67,3 +67,10 @@ def test_access_ingest_drops_repeats_across_batches(spark, data_root, access, sc
     expected_dir = os.path.join(scratch, "batch")
     I.ingest_access_log(access, f"{expected_dir}/t", f"{expected_dir}/q")
     assert normalized(got.collect()) == normalized(I.read_log_table(spark, f"{expected_dir}/t").collect())
+
+
+def test_client_sessions_equal_batch_sessions(spark, access, scratch):
+    from loglex.operators.sessions import client_sessions
+
+    got = run_twice(spark, access, "received_at", J.run_client_sessions, scratch)
+    assert normalized(got.collect()) == normalized(client_sessions(access).collect())
