@@ -76,3 +76,15 @@ def test_sample_is_repeatable_and_sized(spark, tables_dir):
     assert abs(len(rows_a) - mean) <= 5 * sd
     source = spark.read.parquet(f"{tables_dir}/access_lines.parquet")
     assert a.exceptAll(source).count() == 0
+
+
+def test_frequent_items_sketch_overestimates_within_bound_when_full(spark, tables_dir):
+    # A sketch far smaller than the vocabulary must evict; its counts stay upper bounds.
+    from loglex.operators.sketches import heavy_hitters
+
+    words = X.words_of(spark.read.parquet(f"{tables_dir}/corpus_lines.parquet"))
+    exact = {r.word: r.freq for r in X.word_count(spark.read.parquet(f"{tables_dir}/corpus_lines.parquet")).collect()}
+    t = sum(exact.values())
+    got = {r.word: r.est for r in heavy_hitters(words, "word", 0.002, "est", max_items=1024).collect()}
+    assert {w for w, f in exact.items() if f >= 0.0025 * t} <= set(got)
+    assert all(exact[w] <= got[w] <= exact[w] + 0.001 * t for w in got)
