@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglex.functions import access_log as A
+from loglex.session import checkpoint_root
 
 URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^?#]*)"
 
@@ -38,6 +39,7 @@ def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     Each iteration's ranks are checkpointed (one small row per path), and the
     change and the dangling mass come from one aggregate over them.
     """
+    checkpoint_root(edges.sparkSession)
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")).checkpoint()
     paths = edges.select(F.col("src").alias("path")).union(edges.select(F.col("dst").alias("path"))).distinct()

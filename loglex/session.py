@@ -29,17 +29,18 @@ def build_session(app_name: str = "loglex", master: str | None = None) -> SparkS
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It is read from the session (``spark.checkpoint.dir`` or the SparkContext's
-    checkpoint directory). Jobs that write intermediate tables refuse to run
-    without it, because a machine-local folder does not survive losing an executor.
+    It is read from the session: ``spark.checkpoint.dir``, else the SparkContext's
+    checkpoint directory. When neither is set, a folder under the session's
+    warehouse location is used, which on a cluster lives on the shared file
+    system. The SparkContext's checkpoint directory is pointed at the same root so
+    that ``DataFrame.checkpoint`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loglex_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
