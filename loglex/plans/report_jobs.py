@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from loglex.functions import access_log as A
 from loglex.functions.text import check_n
 from loglex.operators import access_log as L
 from loglex.operators import text as X
+from loglex.operators.aggregate import top_k
 from loglex.plans.log_queries import ACCESS_LOG_SQL as _LOG_SQL
 from loglex.session import scratch_path
 from loglex.sources import tables
@@ -253,33 +255,94 @@ def suite_specs(client: str = "203.0.113.7") -> list[Report]:
     ]
 
 
+def _suite_results(spark: SparkSession, log: DataFrame, work: str, client: str) -> dict[str, DataFrame]:
+    """The eleven report results from three aggregations of the parsed table.
+
+    One conditional aggregate gives the single totals and the method counts; one
+    per-client table gives the four client reports; one per-path count gives the
+    top path. The totals and the client table are persisted while the reports are
+    written; both are one aggregate away from the saved parsed table, so a lost
+    partition is recomputed from it.
+    """
+    prefix, date_text, day, methods = "/images/smilies/", "19/Dec/2020", "2020-12-19", list(A.DEFAULT_METHODS)
+    on_day = (F.col("day") == F.lit(day).cast("date")) & F.col("bytes").isNotNull()
+    dated = F.col("mentions_date") & F.col("tail_int").isNotNull()
+    totals = log.agg(
+        F.count_if(F.startswith(F.col("path"), F.lit(prefix))).alias("dir_hits"),
+        F.count_if(F.col("status") == "404").alias("not_found"),
+        F.count_if(dated).alias("dated_lines"),
+        F.sum(F.when(dated, F.col("tail_int"))).cast("bigint").alias("dated_total"),
+        F.count_if(on_day).alias("day_lines"),
+        F.sum(F.when(on_day, F.col("bytes"))).cast("bigint").alias("day_total"),
+        *[F.count_if(F.col("method") == m).alias(f"m_{i}") for i, m in enumerate(methods)],
+    )
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    per_method = totals.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(f"m_{i}").alias("hits")) for i, m in enumerate(methods)])).alias("_m")
+    ).select("_m.method", "_m.hits").filter(F.col("hits") > 0)
+
+    clients = log.filter(F.col("client").isNotNull()).groupBy("client").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+        F.count("bytes").alias("sized"),
+    )
+    clients = clients.persist(StorageLevel.MEMORY_AND_DISK)
+    collapsed = clients.groupBy("hits").agg(F.max("client").alias("client"))
+    paths = log.filter(F.col("path").isNotNull()).groupBy("path").agg(F.count(F.lit(1)).alias("hits"))
+
+    def single(key_name, key_value, value_col, n_col):
+        return totals.filter(F.col(n_col) > 0).select(F.lit(key_value).alias(key_name), F.col(value_col))
+
+    return {
+        "directory_hits_report": single("directory", prefix, "dir_hits", "dir_hits").withColumnRenamed("dir_hits", "hits"),
+        "client_hits_report": clients.filter(F.col("client") == F.lit(client)).select("client", "hits"),
+        "method_counts_report": per_method,
+        "top_path_report": top_k(paths, [F.col("hits").desc(), F.col("path").asc()], 1, rank_col=None),
+        "top_client_report": top_k(
+            clients.select("client", "hits"), [F.col("hits").desc(), F.col("client").asc()], 1, rank_col=None
+        ),
+        "method_hits_report": per_method.filter(F.col("method") == "POST"),
+        "status_hits_report": single("status", "404", "not_found", "not_found").withColumnRenamed("not_found", "hits"),
+        "date_status_sum_report": single("date_text", date_text, "dated_total", "dated_lines").withColumnRenamed(
+            "dated_total", "total"
+        ),
+        "day_bytes_report": single("day", day, "day_total", "day_lines")
+        .withColumn("day", F.col("day").cast("date"))
+        .withColumnRenamed("day_total", "total_bytes"),
+        "top_clients_by_hits_report": top_k(collapsed, [F.col("hits").desc()], 3, rank_col=None).select("client", "hits"),
+        "top_clients_by_bytes_report": top_k(
+            clients.filter(F.col("sized") > 0).select("client", "total_bytes"),
+            [F.col("total_bytes").desc(), F.col("client").asc()], 3, rank_col=None,
+        ),
+    }
+
+
 def run_report_suite(
     spark: SparkSession, lines: DataFrame, output_root: str, parsed_path: str, client: str = "203.0.113.7"
 ) -> DataFrame:
     """Write the eleven access-log reports under ``output_root/<report name>``.
 
     The lines are parsed once and saved to ``parsed_path`` (a table in the shared
-    checkpoint folder, so a lost executor re-reads it instead of re-parsing); all
-    reports read that table. Nothing is written if any report folder exists.
-    Returns (report, key, value) rows read back from the written reports.
+    checkpoint folder, so a lost executor re-reads it instead of re-parsing); the
+    reports come from three aggregations of that table. Nothing is written if any
+    report folder exists. Returns (report, key, value) rows read back from the
+    written reports.
     """
     specs = suite_specs(client)
     outputs = {s.name: f"{output_root.rstrip('/')}/{s.name}" for s in specs}
     refuse_existing(spark, *outputs.values())
-    date_text = "19/Dec/2020"
     parsed = L.parse_access_log(lines).select(
-        *L.LOG_FIELDS, F.contains(F.col("line"), F.lit(date_text)).alias("mentions_date")
+        *L.LOG_FIELDS, F.contains(F.col("line"), F.lit("19/Dec/2020")).alias("mentions_date")
     )
-    parsed.write.mode("errorifexists").parquet(parsed_path)
-    log = spark.read.parquet(parsed_path)
+    parsed.write.mode("errorifexists").parquet(f"{parsed_path}/log")
+    log = spark.read.parquet(f"{parsed_path}/log")
+    computed = _suite_results(spark, log, parsed_path, client)
+    for s in specs:
+        write_report(computed[s.name], outputs[s.name], s.key, s.value, s.key_suffix, s.sort_by_key)
+    for df in computed.values():
+        df.unpersist()
     results = []
     for s in specs:
-        if s.name == "date_status_sum_report":
-            hits = log.filter(F.col("mentions_date") & F.col("tail_int").isNotNull())
-            out = hits.groupBy(F.lit(date_text).alias("date_text")).agg(F.sum("tail_int").cast("bigint").alias("total"))
-        else:
-            out = s.compute(log)
-        write_report(out, outputs[s.name], s.key, s.value, s.key_suffix, s.sort_by_key)
         back = read_report(spark, outputs[s.name], s.key_suffix, s.key_type)
         results.append(
             back.select(F.lit(s.name).alias("report"), F.col("key").cast("string").alias("key"), "value")
