@@ -51,3 +51,11 @@ def word_ngrams(word: Column, n: int) -> Column:
         F.length(word) >= n,
         F.transform(F.sequence(F.lit(1), F.length(word) - n + 1), lambda i: F.substring(word, i, n)),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def ngram_starts(word: Column, n: int) -> Column:
+    """1-based start offsets of the ``n``-character slices of a word of at least n
+    characters. Exploding these and cutting with ``substring`` keeps the slicing in
+    generated code, unlike a higher-order ``transform``."""
+    n = check_n(n)
+    return F.sequence(F.lit(1), F.length(word) - n + 1).cast("array<int>")

@@ -44,11 +44,13 @@ def char_ngrams(df: DataFrame, n: int, text_col: str = "line", keep: Sequence[st
     tokens = df.select(*keep, F.posexplode(cleaned_words).alias("pos", "word")).filter(
         F.length("word") >= n
     )
-    return tokens.select(
+    starts = tokens.select(
         *keep,
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.posexplode(T.word_ngrams(F.col("word"), n)).alias("spos", "ngram"),
-    ).select(*keep, "position", (F.col("spos") + 1).cast("int").alias("start"), "ngram")
+        "word",
+        F.explode(T.ngram_starts(F.col("word"), n)).alias("start"),
+    )
+    return starts.select(*keep, "position", "start", F.substring("word", F.col("start"), F.lit(n)).alias("ngram"))
 
 
 def ngrams_of(df: DataFrame, n: int, text_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +59,8 @@ def ngrams_of(df: DataFrame, n: int, text_col: str = "line", keep: Sequence[str]
     words = df.select(*keep, F.explode(T.words(T.clean(F.col(text_col)))).alias("word")).filter(
         F.length("word") >= n
     )
-    return words.select(*keep, F.explode(T.word_ngrams(F.col("word"), n)).alias("ngram"))
+    starts = words.select(*keep, "word", F.explode(T.ngram_starts(F.col("word"), n)).alias("_i"))
+    return starts.select(*keep, F.substring("word", F.col("_i"), F.lit(n)).alias("ngram"))
 
 
 def word_count(df: DataFrame, text_col: str = "line") -> DataFrame:
