@@ -52,9 +52,13 @@ def directory_hits(log: DataFrame, prefix: str = "/images/smilies/") -> DataFram
     return count_under(log.filter(F.startswith(F.col("path"), F.lit(prefix))), prefix, "directory")
 
 
+# Single-value reports group by the literal value: the filter already decides the
+# key, so the parsed field is computed once (in the filter), not again for grouping.
+
+
 def client_hits(log: DataFrame, client: str) -> DataFrame:
     """(client, hits): lines sent by one client, compared exactly."""
-    return count_by(log.filter(F.col("client") == F.lit(client)), ["client"])
+    return count_under(log.filter(F.col("client") == F.lit(client)), client, "client")
 
 
 def method_counts(log: DataFrame, methods: Sequence[str] = A.DEFAULT_METHODS) -> DataFrame:
@@ -63,11 +67,11 @@ def method_counts(log: DataFrame, methods: Sequence[str] = A.DEFAULT_METHODS) ->
 
 
 def method_hits(log: DataFrame, method: str = "POST") -> DataFrame:
-    return count_by(log.filter(F.col("method") == F.lit(method)), ["method"])
+    return count_under(log.filter(F.col("method") == F.lit(method)), method, "method")
 
 
 def status_hits(log: DataFrame, status: str = "404") -> DataFrame:
-    return count_by(log.filter(F.col("status") == F.lit(str(status))), ["status"])
+    return count_under(log.filter(F.col("status") == F.lit(str(status))), str(status), "status")
 
 
 def date_status_sum(lines: DataFrame, date_text: str = "19/Dec/2020", line_col: str = "line") -> DataFrame:
@@ -120,10 +124,21 @@ def top_clients(log: DataFrame, k: int = 3) -> DataFrame:
     return top_k(counts, [F.col("hits").desc(), F.col("client").asc()], k).select("rank", "client", "hits")
 
 
+def _sized_totals(log: DataFrame, key: str) -> DataFrame:
+    """(key, total_bytes, sized_lines) over lines with a size, for non-NULL keys.
+
+    Lines without a size are dropped after aggregating (by their count), so the
+    size is parsed once per line rather than again in a pushed-down filter.
+    """
+    totals = log.groupBy(key).agg(
+        F.sum("bytes").cast("bigint").alias("total_bytes"), F.count("bytes").alias("sized_lines")
+    )
+    return totals.filter(F.col(key).isNotNull() & (F.col("sized_lines") > 0))
+
+
 def top_clients_by_bytes(log: DataFrame, k: int = 3) -> DataFrame:
     """(client, total_bytes) of the k clients serving the most bytes."""
-    sized = log.filter(F.col("client").isNotNull() & F.col("bytes").isNotNull())
-    totals = sized.groupBy("client").agg(F.sum("bytes").cast("bigint").alias("total_bytes"))
+    totals = _sized_totals(log, "client").select("client", "total_bytes")
     return top_k(totals, [F.col("total_bytes").desc(), F.col("client").asc()], k, rank_col=None)
 
 
@@ -139,17 +154,11 @@ def hits_per(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def bytes_per_day(log: DataFrame) -> DataFrame:
-    sized = log.filter(F.col("day").isNotNull() & F.col("bytes").isNotNull())
-    return sized.groupBy("day").agg(
-        F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("sized_lines")
-    )
+    return _sized_totals(log, "day")
 
 
 def client_bytes(log: DataFrame) -> DataFrame:
-    sized = log.filter(F.col("client").isNotNull() & F.col("bytes").isNotNull())
-    return sized.groupBy("client").agg(
-        F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("sized_lines")
-    )
+    return _sized_totals(log, "client")
 
 
 def bytes_stats_per_status(log: DataFrame) -> DataFrame:
