@@ -23,9 +23,14 @@ BUCKET = "_bucket"
 
 
 def with_time_bucket(df: DataFrame, ts_col: str, bucket_minutes: int) -> DataFrame:
-    """Add the index of the ``bucket_minutes``-long interval holding ``ts_col``."""
+    """Add the index of the ``bucket_minutes``-long interval holding ``ts_col``.
+
+    Rows without an instant are dropped after the window; until then they get a
+    negative bucket per input partition, so they never pile up in one task.
+    """
     micros = F.unix_micros(F.to_utc_timestamp(F.col(ts_col).cast("timestamp"), "UTC"))
-    return df.withColumn(BUCKET, F.floor(micros / F.lit(bucket_minutes * 60_000_000)).cast("bigint"))
+    bucket = F.floor(micros / F.lit(bucket_minutes * 60_000_000)).cast("bigint")
+    return df.withColumn(BUCKET, F.coalesce(bucket, (F.lit(-1) - F.spark_partition_id()).cast("bigint")))
 
 
 def _after_gap(ts, prev_end, gap_minutes: int):
@@ -58,17 +63,23 @@ def merge_runs(runs: DataFrame, key: str, gap_minutes: int) -> DataFrame:
 
 
 def client_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines with a client and a logged instant: the input of sessions."""
+    """Lines with a client, and their logged instant (NULL when the line has none).
+
+    Lines without an instant are dropped by the callers after the bucket window:
+    a filter on the instant placed here would be pushed into the scan stage and
+    make Spark compute the instant twice per line.
+    """
     line = F.col(line_col)
     return lines.select(
         *lines.columns, A.client(line).alias("client"), A.logged_at(line).alias("logged_at")
-    ).filter(F.col("client").isNotNull() & F.col("logged_at").isNotNull())
+    ).filter(F.col("client").isNotNull())
 
 
 def sessions_of(events: DataFrame, key: str, ts_col: str, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """(key, session_start, session_end, hits) of events split by inactivity."""
     runs = (
         local_runs(events.select(key, ts_col), key, ts_col, gap_minutes, bucket_minutes=bucket_minutes)
+        .filter(F.col(ts_col).isNotNull())
         .groupBy(key, BUCKET, "local_start")
         .agg(F.max(ts_col).alias("local_end"), F.count(F.lit(1)).alias("n"))
     )
@@ -102,7 +113,9 @@ def path_transitions(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: in
     )
     ties = ["log_file", "byte_offset"]
     order = ["logged_at", *ties]
-    runs = local_runs(events, "client", "logged_at", gap_minutes, ties, bucket_minutes)
+    runs = local_runs(events, "client", "logged_at", gap_minutes, ties, bucket_minutes).filter(
+        F.col("logged_at").isNotNull()
+    )
 
     w = Window.partitionBy("client", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     path_row = F.when(F.col("path").isNotNull(), F.struct(F.col("local_start").alias("s"), F.col("path").alias("p")))
