@@ -47,12 +47,12 @@ DEFAULT_METHODS = (
 
 def parse_long(token: Column) -> Column:
     """Decimal ASCII digits with an optional sign as bigint; anything else NULL."""
-    return F.regexp_extract(token, r"^([+-]?[0-9]{1,19})\z", 1).try_cast("bigint")
+    return F.regexp_extract(token, r"^([+-]?[0-9]+)\z", 1).try_cast("bigint")
 
 
 def parse_int(token: Column) -> Column:
     """Decimal ASCII digits with an optional sign as a 32-bit int; anything else NULL."""
-    return F.regexp_extract(token, r"^([+-]?[0-9]{1,10})\z", 1).try_cast("int")
+    return F.regexp_extract(token, r"^([+-]?[0-9]+)\z", 1).try_cast("int")
 
 
 # The expressions below avoid CASE branches around shared parts: an array index

@@ -200,8 +200,8 @@ SELECT log_file, byte_offset, line, received_at,
   req[1] AS method,
   req[2] AS path,
   CASE WHEN len(tt) >= 2 THEN tt[1] END AS status,
-  CASE WHEN regexp_full_match(ut[2], '[+-]?[0-9]{1,10}') THEN TRY_CAST(ut[2] AS INTEGER) END AS tail_int,
-  CASE WHEN len(tt) >= 2 AND regexp_full_match(tt[2], '[+-]?[0-9]{1,19}') THEN TRY_CAST(tt[2] AS BIGINT) END AS bytes,
+  CASE WHEN regexp_full_match(ut[2], '[+-]?[0-9]+') THEN TRY_CAST(ut[2] AS INTEGER) END AS tail_int,
+  CASE WHEN len(tt) >= 2 AND regexp_full_match(tt[2], '[+-]?[0-9]+') THEN TRY_CAST(tt[2] AS BIGINT) END AS bytes,
   CAST(try_strptime(regexp_extract(line, '^[^"\[]*\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4})', 1), '%d/%b/%Y') AS DATE) AS day,
   pc
 FROM s3
