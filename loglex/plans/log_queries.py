@@ -156,6 +156,25 @@ def path_transitions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30
     return S.path_transitions(_lines(spark, tables_dir), gap_minutes).select("from_path", "to_path", "transitions")
 
 
+def session_length_histogram(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """(hits, sessions): how many client sessions have each number of lines."""
+    sessions = S.client_sessions(_lines(spark, tables_dir), gap_minutes)
+    return sessions.groupBy("hits").agg(F.count(F.lit(1)).alias("sessions")).select("hits", "sessions")
+
+
+def status_class_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(hour, status_class, hits): lines per UTC hour of logged time and status class
+    ('2xx' to '5xx' for three-digit codes starting 2 to 5, else 'other', NULL status
+    included in 'other')."""
+    log = L.with_logged_at(L.parse_access_log(_lines(spark, tables_dir)))
+    cls = F.when(F.col("status").rlike(r"^[2-5][0-9]{2}\z"), F.concat(F.substring("status", 1, 1), F.lit("xx"))).otherwise(
+        "other"
+    )
+    hour = F.date_trunc("hour", F.col("logged_at")).cast("timestamp_ntz")
+    rows = log.select(hour.alias("hour"), cls.alias("status_class")).filter(F.col("hour").isNotNull())
+    return rows.groupBy("hour", "status_class").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_distinct_per(_log(spark, tables_dir), "day", "client", "clients_estimate")
 
@@ -381,3 +400,13 @@ ev AS (
 )
 SELECT prev AS from_path, path AS to_path, count(*) AS transitions FROM p WHERE prev IS NOT NULL GROUP BY 1, 2
 """
+
+SESSION_LENGTH_HISTOGRAM_SQL = (
+    "SELECT hits, count(*) AS sessions FROM (" + CLIENT_SESSIONS_SQL + ") GROUP BY hits"
+)
+STATUS_CLASS_PER_HOUR_SQL = (
+    "WITH log AS (" + ACCESS_LOG_SQL + "), st AS (" + STAMPED_LINES_SQL.replace("FROM access_lines", "FROM log") + ") "
+    "SELECT date_trunc('hour', logged_at) AS hour, CASE WHEN regexp_full_match(status, '[2-5][0-9]{2}') "
+    "THEN substring(status, 1, 1) || 'xx' ELSE 'other' END AS status_class, count(*) AS hits "
+    "FROM st WHERE logged_at IS NOT NULL GROUP BY 1, 2"
+)
