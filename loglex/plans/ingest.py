@@ -94,6 +94,19 @@ def _write_batch(df: DataFrame, path: str, batch: str, partition_by: list[str])
     )
 
 
+# Batches naming at most this many files select their lines with an IN list, which
+# parquet pushes into the scan (row groups whose log_file range misses the list are
+# skipped); larger batches use a semi-join.
+LISTED_FILES_LIMIT = 5000
+
+
+def _lines_of(lines: DataFrame, files: DataFrame, file_col: str = "log_file") -> DataFrame:
+    names = [r[file_col] for r in files.limit(LISTED_FILES_LIMIT + 1).collect()]
+    if len(names) <= LISTED_FILES_LIMIT:
+        return lines.filter(F.col(file_col).isin(names))
+    return lines.join(files, file_col, "left_semi")
+
+
 def _done_files(spark: SparkSession, root: str) -> DataFrame:
     progress = f"{root}/progress"
     if not path_exists(spark, progress):
@@ -143,7 +156,7 @@ def incremental_ingest(
         if max_batches is not None and run >= max_batches:
             return run
         files = keyed.filter(F.col("_key") == key).select("log_file")
-        _ingest_batch(spark, root, lines.join(files, "log_file", "left_semi"), files, f"landed-{key}")
+        _ingest_batch(spark, root, _lines_of(lines, files), files, f"landed-{key}")
         run += 1
 
     if max_batches is not None and run >= max_batches:
@@ -219,16 +232,16 @@ def upsert_word_counts(
         versions = [0]
     current = max(versions)
     merged = spark.read.schema("corpus_file string, version int").parquet(f"{root}/merged").select("corpus_file")
-    pending = corpus.join(merged, "corpus_file", "left_anti")
+    pending = corpus.select("corpus_file").distinct().join(merged, "corpus_file", "left_anti")
     grouped = pending.withColumn("_g", F.pmod(F.xxhash64("corpus_file"), F.lit(batches)))
     run = 0
     for g in range(batches):
         if max_batches is not None and run >= max_batches:
             break
-        batch_lines = grouped.filter(F.col("_g") == g).drop("_g")
-        files = batch_lines.select("corpus_file").distinct()
+        files = grouped.filter(F.col("_g") == g).select("corpus_file")
         if files.limit(1).count() == 0:
             continue
+        batch_lines = _lines_of(corpus, files, "corpus_file")
         counts = X.word_count(batch_lines)
         previous = spark.read.parquet(f"{totals}/version={current}")
         updated = previous.join(counts.withColumnRenamed("freq", "add"), "word", "full_outer").select(
