@@ -175,6 +175,14 @@ def status_class_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("hour", "status_class").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def path_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(depth, hits): lines per number of non-empty segments of the requested path,
+    query string dropped ('/' is depth 0, '/a/b/' depth 2)."""
+    log = L.parse_access_log(_lines(spark, tables_dir)).filter(F.col("path").isNotNull())
+    segments = F.filter(F.split(F.substring_index(F.col("path"), "?", 1), "/"), lambda x: x != "")
+    return log.groupBy(F.size(segments).cast("int").alias("depth")).agg(F.count(F.lit(1)).alias("hits"))
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_distinct_per(_log(spark, tables_dir), "day", "client", "clients_estimate")
 
@@ -410,3 +418,7 @@ STATUS_CLASS_PER_HOUR_SQL = (
     "THEN substring(status, 1, 1) || 'xx' ELSE 'other' END AS status_class, count(*) AS hits "
     "FROM st WHERE logged_at IS NOT NULL GROUP BY 1, 2"
 )
+PATH_DEPTH_HISTOGRAM_SQL = _with_log(
+    "SELECT CAST(len(list_filter(string_split(split_part(path, '?', 1), '/'), lambda x: x <> '')) AS INTEGER) AS depth, "
+    "count(*) AS hits FROM log WHERE path IS NOT NULL GROUP BY 1"
+)

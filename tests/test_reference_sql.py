@@ -46,6 +46,7 @@ CASES = [
     (LQ.path_transitions, LQ.PATH_TRANSITIONS_SQL),
     (LQ.session_length_histogram, LQ.SESSION_LENGTH_HISTOGRAM_SQL),
     (LQ.status_class_per_hour, LQ.STATUS_CLASS_PER_HOUR_SQL),
+    (LQ.path_depth_histogram, LQ.PATH_DEPTH_HISTOGRAM_SQL),
     (RJ.directory_hits_report, RJ.DIRECTORY_HITS_REPORT_SQL),
     (RJ.client_hits_report, RJ.CLIENT_HITS_REPORT_SQL),
     (RJ.method_counts_report, RJ.METHOD_COUNTS_REPORT_SQL),
