@@ -28,8 +28,9 @@ def with_time_bucket(df: DataFrame, ts_col: str, bucket_minutes: int) -> DataFra
     Rows without an instant are dropped after the window; until then they get a
     negative bucket per input partition, so they never pile up in one task.
     """
-    micros = F.unix_micros(F.to_utc_timestamp(F.col(ts_col).cast("timestamp"), "UTC"))
-    bucket = F.floor(micros / F.lit(bucket_minutes * 60_000_000)).cast("bigint")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    minutes = F.timestamp_diff("MINUTE", epoch, F.col(ts_col))
+    bucket = F.floor(minutes / F.lit(bucket_minutes)).cast("bigint")
     return df.withColumn(BUCKET, F.coalesce(bucket, (F.lit(-1) - F.spark_partition_id()).cast("bigint")))
 
 

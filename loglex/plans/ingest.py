@@ -139,16 +139,11 @@ def incremental_ingest(
     """
     done = _done_files(spark, root).select("log_file").distinct()
     pending = manifest.select("log_file", "landed_at").join(done, "log_file", "left_anti")
-    keyed = pending.withColumn(
-        "_key",
-        F.date_format(
-            F.timestamp_seconds(
-                F.floor(F.unix_micros(F.col("landed_at").cast("timestamp")) / (batch_minutes * 60_000_000))
-                * (batch_minutes * 60)
-            ),
-            "yyyyMMddHHmm",
-        ),
-    )
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    interval = F.floor(F.timestamp_diff("MINUTE", epoch, F.col("landed_at")) / F.lit(batch_minutes))
+    # The key counts landing intervals from the epoch on the timestamp_ntz clock, so
+    # it does not depend on the session time zone and survives any restart.
+    keyed = pending.withColumn("_key", F.lpad((interval * batch_minutes).cast("string"), 12, "0"))
     # One row per landing interval: a short list of batch keys, not data.
     keys = [r["_key"] for r in keyed.select("_key").distinct().orderBy("_key").collect()]
     run = 0
