@@ -37,6 +37,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     best = df.orderBy(*order).limit(k)
     if rank_col is None:
         return best
+    # This window has no partition key, but it only sees the k rows kept above.
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
