@@ -146,3 +146,16 @@ def test_report_roundtrip_keeps_awkward_keys(spark, scratch):
     write_report(df, out, "word", "freq", sort_by_key=True)
     back = sorted(tuple(r) for r in read_report(spark, out).collect())
     assert back == sorted(rows)
+
+
+def test_command_line_job(spark, scratch):
+    from loglex.__main__ import JOBS
+
+    src = os.path.join(scratch, "in.txt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("b a b\n")
+    out = os.path.join(scratch, "out")
+    job, options = JOBS["word-count"]
+    job(spark, src, out)
+    assert read_report_files(out) == ["a\t1", "b\t2"]
+    assert [o for o, _ in JOBS["ngram-frequency"][1]] == ["n"]
