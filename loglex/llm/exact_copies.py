@@ -36,24 +36,19 @@ def slot_of(key: Column, depth: int) -> Column:
 def directory(keys: DataFrame, capacity: int, max_depth: int) -> DataFrame:
     """The directory of an extendible hash table: slot, depth and bucket.
 
-    Every slot points to the shallowest bucket around it that holds at most
-    ``capacity`` keys. There are at most ``2 ** max_depth`` slots; a bucket at the
-    largest depth may hold more.
+    A bucket with more than ``capacity`` keys splits by one more bit, so a slot's bucket
+    lies as deep as there are overfull buckets around the slot. There are at most
+    ``2 ** max_depth`` slots; a bucket at the largest depth may hold more.
     """
     slots = keys.groupBy(slot_of(F.col("key"), max_depth).alias("slot")).agg(F.count("*").alias("held"))
-    levels = slots.select("slot", "held", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth")).withColumn(
+    levels = slots.select("slot", "held", F.explode(F.sequence(F.lit(0), F.lit(max_depth - 1))).alias("depth")).withColumn(
         "prefix", F.expr(f"shiftright(slot, {max_depth} - depth)")
     )
-    fitting = (
-        levels.groupBy("depth", "prefix")
-        .agg(F.sum("held").alias("held"))
-        .where((F.col("held") <= capacity) | (F.col("depth") == max_depth))
-        .drop("held")
-    )
+    overfull = levels.groupBy("depth", "prefix").agg(F.sum("held").alias("total")).where(F.col("total") > capacity)
     return (
-        levels.join(fitting, ["depth", "prefix"])
+        levels.join(F.broadcast(overfull), ["depth", "prefix"], "left")
         .groupBy("slot")
-        .agg(F.min("depth").alias("depth"))
+        .agg(F.count("total").cast("int").alias("depth"))
         .withColumn("bucket", F.expr(f"shiftleft(shiftright(slot, {max_depth} - depth), {max_depth} - depth)"))
     )
 

@@ -122,6 +122,6 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most: float = 2.0, wei
                 F.array().cast("array<double>")
             ),
         )
+        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "_place")
         .select(*documents.columns, "source_size", "target", "taken", "positions")
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
     )

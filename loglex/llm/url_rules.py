@@ -101,10 +101,18 @@ def judge_urls(
     spark = pages.sparkSession
     listed = enumerate([*places, *patterns])
     ranked = [r for _, r in sorted(listed, key=lambda x: (isinstance(x[1], UrlRule), len(x[1].label), -x[0]))]
-    rules = spark.createDataFrame(
-        [(i, r.label, isinstance(r, UrlRule), r.verdict, r.regex, [t.lower() for t in r.tokens]) for i, r in enumerate(ranked)],
-        "rank int, label string, is_place boolean, rule_verdict string, regex string, tokens array<string>",
-    )
+    rows = [
+        F.struct(
+            F.lit(rank).alias("rank"),
+            F.lit(r.label).alias("label"),
+            F.lit(isinstance(r, UrlRule)).alias("is_place"),
+            F.lit(r.verdict).alias("rule_verdict"),
+            F.lit(r.regex).alias("regex"),
+            F.array(*(F.lit(t.lower()) for t in r.tokens)).alias("tokens"),
+        )
+        for rank, r in enumerate(ranked)
+    ]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     bounded = F.broadcast if len(ranked) <= BROADCAST_ROWS else (lambda df: df)
 
     host, path = url_parts(F.col("url"))
