@@ -9,6 +9,8 @@ Documents with equal shingle sets form a class, and only classes go into the tab
 each bucket, every class is compared on its full shingle set with the ``HUBS`` members
 that meet the most others; in a bucket of up to ``HUBS + 1`` that is every pair. A family
 of near copies is held together by its least edited members, and these are the hubs.
+Classes of larger buckets that are still apart from a neighbour are then compared with
+``MORE_HUBS`` members of their largest bucket.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from loglex.llm.tables import saved
 SIDE = 7
 MINHASHES = 2
 HUBS = 8
+MORE_HUBS = 48
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, size=(2 * SIDE * MINHASHES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -94,8 +97,11 @@ def class_shingles(texts: DataFrame, width: int) -> DataFrame:
     return found.groupBy("class_id").agg(F.any_value("shingles").alias("shingles"))
 
 
-def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of classes (a, b) that share a table and may be similar enough by size."""
+def shared_tables(classes: DataFrame) -> DataFrame:
+    """Every class in every bucket with company: key, class_id, n_shingles, members, reach.
+
+    members is the size of the bucket, and reach the sum of these over the class's buckets.
+    """
     left, right = F.slice("minhashes", 1, SIDE), F.slice("minhashes", SIDE + 1, SIDE)
     keys = (
         classes.select("class_id", "n_shingles", F.posexplode(left).alias("i", "x"), right.alias("ys"))
@@ -104,20 +110,35 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     )
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(keys.join(shared, "key"), "shared-tables")
-    reach = members.groupBy("class_id").agg(F.sum("members").alias("reach"))
-    members = members.drop("members").join(reach, "class_id")
+    return members.join(members.groupBy("class_id").agg(F.sum("members").alias("reach")), "class_id")
+
+
+def hub_pairs(members: DataFrame, asking: DataFrame, hubs: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of the classes ``asking`` and the ``hubs`` members of their buckets with
+    the largest reach, if their sizes allow the similarity."""
     first = Window.partitionBy("key").orderBy(F.desc("reach"), "class_id")
-    hubs = members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
-    hubs = hubs.select("key", F.col("class_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
+    best = members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= hubs)
+    best = best.select("key", F.col("class_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     small, large = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
     return (
-        members.join(hubs, "key")
+        asking.join(best, "key")
         .where((F.col("class_id") != F.col("hub")) & (small >= similarity * large))
         .select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b"))
         .distinct()
     )
 
 
+def pairs_apart(members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Further pairs for classes of large buckets, each with the hubs of its largest one,
+    as far as ``roots`` (node, root) has the two in different groups."""
+    large = members.where(F.col("members") > HUBS + 1)
+    largest = large.groupBy("class_id").agg(F.max(F.struct("members", "key")).alias("top"), F.first("n_shingles").alias("n_shingles"))
+    pairs = hub_pairs(large, largest.select("class_id", "n_shingles", "top.key"), MORE_HUBS, similarity)
+    of_a, of_b = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
+    apart = ~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))
+    return pairs.join(of_a, "a", "left").join(of_b, "b", "left").where(apart).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have at least ``percent`` % of their union in common."""
     one = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -170,13 +191,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .withColumn("class_id", F.monotonically_increasing_id()),
         "shingle-classes",
     )
-    pairs = saved(candidate_pairs(classes.where("first_id IS NOT NULL"), percent / 100), "candidate-pairs")
+    members = saved(shared_tables(classes.where("first_id IS NOT NULL")), "bucket-members")
+    pairs = saved(hub_pairs(members, members, HUBS, percent / 100), "candidate-pairs")
     needed = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
     firsts = classes.join(needed, "class_id").select("class_id", "set_sum", F.col("first_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(firsts, "doc_id")
     sets = saved(class_shingles(texts, width), "shingle-sets")
-    links = similar_pairs(pairs, sets, percent)
-    roots = connected(links)
+    links = saved(similar_pairs(pairs, sets, percent), "near-links")
+    more = saved(similar_pairs(pairs_apart(members, connected(links), percent / 100), sets, percent), "near-links")
+    roots = connected(links.union(more))
     rooted = (
         classes.join(roots, F.col("class_id") == F.col("node"), "left")
         .select(*identity, "first_id", F.coalesce("root", "class_id").alias("root"))
