@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglex.functions import access_log as A
+from loglex.session import checkpoint_root
 from loglex.operators.access_log import parse_access_log
 
 # Agent words that mark automated clients (case-insensitive).
@@ -98,15 +99,17 @@ def anomaly_minutes(lines: DataFrame, z_threshold: float = 4.0, min_excess: floa
     counts = lines.select(minute.alias("minute")).filter(F.col("minute").isNotNull()).groupBy("minute").agg(
         F.count(F.lit(1)).alias("hits")
     )
-    bounds = counts.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+    checkpoint_root(lines.sparkSession)
+    counts = counts.checkpoint()
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    since = F.timestamp_diff("MINUTE", epoch, F.col("minute"))
+    bounds = counts.agg(F.min(since).alias("lo"), F.max(since).alias("hi")).first()
     if bounds["lo"] is None:
         return counts.select(
             "minute", "hits", F.lit(0.0).alias("expected"), F.lit(0.0).alias("z_score"), F.lit("").alias("direction")
         )
     spark = lines.sparkSession
-    grid = spark.range(0, int((bounds["hi"] - bounds["lo"]).total_seconds() // 60) + 1).select(
-        F.timestamp_add("MINUTE", F.col("id"), F.lit(bounds["lo"]).cast("timestamp_ntz")).alias("minute")
-    )
+    grid = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.timestamp_add("MINUTE", F.col("id").cast("int"), epoch).alias("minute"))
     full = grid.join(counts, "minute", "left").select("minute", F.coalesce("hits", F.lit(0)).alias("hits"))
     mean = full.agg(F.avg("hits")).first()[0]
     hourly = full.groupBy(F.hour("minute").alias("_h")).agg((F.avg("hits") / F.lit(mean)).alias("_fh"))

@@ -32,14 +32,17 @@ def referer_edges(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_iterations: int = 30) -> DataFrame:
+def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """(path, rank, in_weight, iterations) with ranks summing to 1.
 
+    The iteration ends when no rank changes by more than ``tolerance`` times the mean
+    rank. Each step shrinks the summed change by ``damping``, so it always ends.
     Dangling paths (no outgoing edge) spread their rank evenly over all paths.
     Each iteration's ranks are checkpointed (one small row per path), and the
     change and the dangling mass come from one aggregate over them.
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")).checkpoint()
     paths = edges.select(F.col("src").alias("path")).union(edges.select(F.col("dst").alias("path"))).distinct()
@@ -53,7 +56,7 @@ def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     iterations = 0
-    for i in range(1, max_iterations + 1):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         incoming = ranks.join(norm, ranks["path"] == norm["src"]).groupBy(F.col("dst").alias("path")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("_in")
@@ -65,8 +68,8 @@ def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
             F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks, dangling, iterations = new, stats["dangling"] or 0.0, i
-        if stats["delta"] is not None and stats["delta"] < tolerance:
+        ranks, dangling, iterations = new, stats["dangling"] or 0.0, iterations + 1
+        if stats["delta"] < tolerance / n:
             break
     in_weight = edges.groupBy(F.col("dst").alias("path")).agg(F.sum("weight").cast("bigint").alias("in_weight"))
     return ranks.join(in_weight, "path", "left").select(

@@ -6,8 +6,8 @@ Every write is idempotent, so a job can stop at any point and be run again:
 * a batch's rows are written under their own ``batch=<id>`` partition (inside
   ``day=<day>`` for the log table) with dynamic partition overwrite, so writing a
   batch again replaces exactly its own files;
-* a batch counts as done only once its progress record is written, after its data;
-  a restart skips finished batches and redoes an unfinished one.
+* a batch stores what it holds before its data, and counts as done only once its
+  progress record is written after it; a restart redoes an unfinished batch as planned.
 
 All state lives under one root folder, which should be on the shared file system
 named by ``spark.checkpoint.dir`` so that it survives losing any executor.
@@ -15,8 +15,6 @@ named by ``spark.checkpoint.dir`` so that it survives losing any executor.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -94,31 +92,54 @@ def _write_batch(df: DataFrame, path: str, batch: str, partition_by: list[str])
     )
 
 
-# Batches naming at most this many files select their lines with an IN list, which
-# parquet pushes into the scan (row groups whose log_file range misses the list are
-# skipped); larger batches use a semi-join.
-LISTED_FILES_LIMIT = 5000
-
-
 def _lines_of(lines: DataFrame, files: DataFrame, file_col: str = "log_file") -> DataFrame:
-    names = [r[file_col] for r in files.limit(LISTED_FILES_LIMIT + 1).collect()]
-    if len(names) <= LISTED_FILES_LIMIT:
-        return lines.filter(F.col(file_col).isin(names))
     return lines.join(files, file_col, "left_semi")
 
 
-def _done_files(spark: SparkSession, root: str) -> DataFrame:
-    progress = f"{root}/progress"
-    if not path_exists(spark, progress):
-        return spark.createDataFrame([], "log_file string, batch string")
-    return spark.read.schema("log_file string, batch string").parquet(progress)
+PLAN_SCHEMA = "log_file string, byte_offset bigint, batch string"
+
+
+def _plans(spark: SparkSession, root: str, name: str = "plans") -> DataFrame:
+    """What the batches of ``root`` hold: whole files, or single lines of ingested files."""
+    if not path_exists(spark, f"{root}/{name}"):
+        return spark.createDataFrame([], PLAN_SCHEMA)
+    return spark.read.schema(PLAN_SCHEMA).parquet(f"{root}/{name}")
 
 
-def _ingest_batch(spark, root, lines_of_batch: DataFrame, files_of_batch: DataFrame, batch: str) -> None:
-    accepted, quarantine = split_accepted(_distinct_lines(lines_of_batch))
+def _batch_ids(plans: DataFrame) -> list[str]:
+    """The batch ids in order: one short name per batch, not data."""
+    return sorted(r["batch"] for r in plans.select("batch").distinct().collect())
+
+
+def _plan_batch(spark: SparkSession, root: str, keys: DataFrame, kind: str) -> str:
+    """Store what a new batch holds under an id that no other batch has, and return the id."""
+    batch = f"{len(_batch_ids(_plans(spark, root))):09d}-{kind}"
+    offset = F.col("byte_offset") if kind == "lines" else F.lit(None).cast("bigint")
+    _write_batch(keys.select("log_file", offset.alias("byte_offset")), f"{root}/plans", batch, [])
+    return batch
+
+
+def _ingest_batch(spark: SparkSession, root: str, lines: DataFrame, batch: str) -> None:
+    plan = _plans(spark, root).filter(F.col("batch") == batch)
+    keys = ["log_file", "byte_offset"] if batch.endswith("-lines") else ["log_file"]
+    accepted, quarantine = split_accepted(_distinct_lines(lines.join(plan.select(*keys), keys, "left_semi")))
     _write_batch(accepted, f"{root}/table", batch, ["day"])
     _write_batch(quarantine, f"{root}/quarantine", batch, [])
-    _write_batch(files_of_batch.select("log_file"), f"{root}/progress", batch, [])
+    _write_batch(plan.select("log_file", "byte_offset"), f"{root}/progress", batch, [])
+
+
+def _late_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Keys of lines whose file was ingested before they arrived."""
+    files = _plans(spark, root, "progress").select("log_file").distinct()
+    known = [
+        spark.read.schema("log_file string, byte_offset bigint").parquet(f"{root}/{name}")
+        for name in ("table", "quarantine")
+        if path_exists(spark, f"{root}/{name}")
+    ]
+    late = lines.select("log_file", "byte_offset").join(files, "log_file", "left_semi")
+    for stored in known:
+        late = late.join(stored, ["log_file", "byte_offset"], "left_anti")
+    return late.distinct()
 
 
 def incremental_ingest(
@@ -131,51 +152,44 @@ def incremental_ingest(
 ) -> int:
     """Ingest the lines of newly landed files, batch by batch, under ``root``.
 
-    Files not yet ingested are taken in ``landed_at`` order, one batch per
-    ``batch_minutes`` of landing time; lines of files missing from the manifest
-    come in a final batch. Lines that reach an already ingested file later are
-    merged in by (log_file, byte_offset) in a batch of their own. Returns the
-    number of batches run; ``max_batches`` stops early, as a stop would.
+    Files not yet planned are taken in ``landed_at`` order, one batch per
+    ``batch_minutes`` of landing time; files missing from the manifest come in a
+    last batch. Lines that reach an already ingested file later are added by
+    (log_file, byte_offset) in a batch of their own. Each batch has an id of its own
+    and stores what it holds before it writes any data, so a run first finishes the
+    batches that a stop left open, whatever its settings. Returns the number of
+    batches run; ``max_batches`` stops early, as a stop would.
     """
-    done = _done_files(spark, root).select("log_file").distinct()
-    pending = manifest.select("log_file", "landed_at").join(done, "log_file", "left_anti")
+    run = 0
+
+    def may_go_on() -> bool:
+        return max_batches is None or run < max_batches
+
+    finished = set(_batch_ids(_plans(spark, root, "progress")))
+    for batch in _batch_ids(_plans(spark, root)):
+        if batch not in finished and may_go_on():
+            _ingest_batch(spark, root, lines, batch)
+            run += 1
+
+    planned = _plans(spark, root).select("log_file").distinct()
+    # The key counts landing intervals on the timestamp_ntz clock, so it does not
+    # depend on the session time zone.
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     interval = F.floor(F.timestamp_diff("MINUTE", epoch, F.col("landed_at")) / F.lit(batch_minutes))
-    # The key counts landing intervals from the epoch on the timestamp_ntz clock, so
-    # it does not depend on the session time zone and survives any restart.
-    keyed = pending.withColumn("_key", F.lpad((interval * batch_minutes).cast("string"), 12, "0"))
-    # One row per landing interval: a short list of batch keys, not data.
-    keys = [r["_key"] for r in keyed.select("_key").distinct().orderBy("_key").collect()]
-    run = 0
-    for key in keys:
-        if max_batches is not None and run >= max_batches:
+    pending = manifest.select("log_file", F.coalesce(interval, F.lit(-1)).alias("_key")).join(planned, "log_file", "left_anti")
+    # One row per landing interval: a short list, not data.
+    for key in sorted(r["_key"] for r in pending.select("_key").distinct().collect()):
+        if not may_go_on():
             return run
-        files = keyed.filter(F.col("_key") == key).select("log_file")
-        _ingest_batch(spark, root, _lines_of(lines, files), files, f"landed-{key}")
-        run += 1
-
-    if max_batches is not None and run >= max_batches:
-        return run
-    listed = manifest.select("log_file")
-    unlisted = lines.select("log_file").distinct().join(listed, "log_file", "left_anti").join(
-        _done_files(spark, root).select("log_file"), "log_file", "left_anti"
-    )
-    if unlisted.limit(1).count() > 0:
-        _ingest_batch(spark, root, lines.join(unlisted, "log_file", "left_semi"), unlisted, "unlisted")
+        files = pending.filter(F.col("_key") == key).select("log_file").distinct()
+        _ingest_batch(spark, root, lines, _plan_batch(spark, root, files, "files"))
         run += 1
 
-    done_now = _done_files(spark, root).select("log_file").distinct()
-    known = spark.read.schema(LOG_TABLE_SCHEMA).parquet(f"{root}/table").select("log_file", "byte_offset").unionByName(
-        spark.read.schema("log_file string, byte_offset bigint").parquet(f"{root}/quarantine")
-        .select("log_file", "byte_offset")
-    ) if path_exists(spark, f"{root}/table") else None
-    if known is not None:
-        late = lines.join(done_now, "log_file", "left_semi").join(known, ["log_file", "byte_offset"], "left_anti")
-        if late.limit(1).count() > 0:
-            stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
-            accepted, quarantine = split_accepted(_distinct_lines(late))
-            _write_batch(accepted, f"{root}/table", f"late-{stamp}", ["day"])
-            _write_batch(quarantine, f"{root}/quarantine", f"late-{stamp}", [])
+    planned = _plans(spark, root).select("log_file").distinct()
+    unlisted = lines.select("log_file").distinct().join(planned, "log_file", "left_anti")
+    for keys, kind in ((unlisted, "files"), (_late_lines(spark, root, lines), "lines")):
+        if may_go_on() and not keys.isEmpty():
+            _ingest_batch(spark, root, lines, _plan_batch(spark, root, keys, kind))
             run += 1
     return run
 
@@ -195,6 +209,7 @@ def access_log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Finished versions of the totals: version 0 has a null file, the others their files."""
     progress = f"{root}/merged"
     if not path_exists(spark, progress):
         return []
@@ -223,10 +238,10 @@ def upsert_word_counts(
     versions = _versions(spark, root)
     if not versions:
         _write_version(start_totals.select("word", F.col("freq").cast("bigint")), totals, 0)
-        _record(spark.createDataFrame([], "corpus_file string"), root, 0)
+        _record(spark.range(1).select(F.lit(None).cast("string").alias("corpus_file")), root, 0)
         versions = [0]
     current = max(versions)
-    merged = spark.read.schema("corpus_file string, version int").parquet(f"{root}/merged").select("corpus_file")
+    merged = spark.read.schema("corpus_file string, version int").parquet(f"{root}/merged").select("corpus_file").dropna()
     pending = corpus.select("corpus_file").distinct().join(merged, "corpus_file", "left_anti")
     grouped = pending.withColumn("_g", F.pmod(F.xxhash64("corpus_file"), F.lit(batches)))
     run = 0

@@ -108,6 +108,10 @@ def referer_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.referer_hits(_lines(spark, tables_dir)).select("referer", "hits")
 
 
+def referer_host_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.referer_host_hits(_lines(spark, tables_dir)).select("scheme", "host", "hits")
+
+
 def malformed_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.malformed_line_counts(_lines(spark, tables_dir)).select("kind", "lines")
 
@@ -136,6 +140,12 @@ def hits_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("site", "hits")
 
 
+def bytes_per_site_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.bytes_per_site_day(
+        _lines(spark, tables_dir), tables.log_files(spark, tables_dir), tables.hosts(spark, tables_dir)
+    ).select("site", "day", "total_bytes", "sized_lines")
+
+
 def host_offset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.host_offset_check(
         _lines(spark, tables_dir), tables.log_files(spark, tables_dir), tables.hosts(spark, tables_dir)
@@ -359,6 +369,11 @@ HITS_PER_SITE_SQL = (
     "SELECT h.site, count(*) AS hits FROM access_lines a LEFT JOIN log_files f ON a.log_file = f.log_file "
     "LEFT JOIN hosts h ON f.host_id = h.host_id GROUP BY h.site"
 )
+BYTES_PER_SITE_DAY_SQL = (
+    "WITH log AS (" + ACCESS_LOG_SQL + ") SELECT h.site, l.day, CAST(sum(l.bytes) AS BIGINT) AS total_bytes, count(*) AS sized_lines "
+    "FROM log l LEFT JOIN log_files f ON l.log_file = f.log_file LEFT JOIN hosts h ON f.host_id = h.host_id "
+    "WHERE l.bytes IS NOT NULL AND l.day IS NOT NULL GROUP BY h.site, l.day"
+)
 HOST_OFFSET_CHECK_SQL = r"""
 WITH o AS (
   SELECT log_file, regexp_extract(line, '^[^"\[]*\[[^\]"]*? ([+-])([0-9]{2})([0-9]{2})\]', ['s', 'h', 'm']) AS g

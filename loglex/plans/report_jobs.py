@@ -293,7 +293,7 @@ def _suite_results(spark: SparkSession, log: DataFrame, work: str, client: str)
     def single(key_name, key_value, value_col, n_col):
         return totals.filter(F.col(n_col) > 0).select(F.lit(key_value).alias(key_name), F.col(value_col))
 
-    return {
+    results = {
         "directory_hits_report": single("directory", prefix, "dir_hits", "dir_hits").withColumnRenamed("dir_hits", "hits"),
         "client_hits_report": clients.filter(F.col("client") == F.lit(client)).select("client", "hits"),
         "method_counts_report": per_method,
@@ -315,6 +315,7 @@ def _suite_results(spark: SparkSession, log: DataFrame, work: str, client: str)
             [F.col("total_bytes").desc(), F.col("client").asc()], 3, rank_col=None,
         ),
     }
+    return results, (totals, clients)
 
 
 def run_report_suite(
@@ -336,10 +337,10 @@ def run_report_suite(
     )
     parsed.write.mode("errorifexists").parquet(f"{parsed_path}/log")
     log = spark.read.parquet(f"{parsed_path}/log")
-    computed = _suite_results(spark, log, parsed_path, client)
+    computed, cached = _suite_results(spark, log, parsed_path, client)
     for s in specs:
         write_report(computed[s.name], outputs[s.name], s.key, s.value, s.key_suffix, s.sort_by_key)
-    for df in computed.values():
+    for df in cached:
         df.unpersist()
     results = []
     for s in specs:

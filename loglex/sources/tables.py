@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A parquet row group is read by one task, so a table stored as a few large row
-    groups would parse and tokenize on a few cores. Large inputs already have more
-    splits than cores and are returned unchanged, with no extra shuffle.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+#: Session setting: the number of partitions to deal each scanned table into. Unset, a
+#: scan keeps its file splits. A parquet row group is read by one task, so it pays to set
+#: this for tables of a few large row groups.
+SCAN_PARTITIONS = "spark.loglex.scanPartitions"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,12 +24,12 @@ def access_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of landed log files: log_file, host_id, size_bytes, compression, landed_at."""
-    return read_table(spark, folder, "log_files")
+    return spark.read.parquet(f"{folder.rstrip('/')}/log_files.parquet")
 
 
 def hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Host list: host_id, host_name, site, utc_offset_minutes, retired_at."""
-    return read_table(spark, folder, "hosts")
+    return spark.read.parquet(f"{folder.rstrip('/')}/hosts.parquet")
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:

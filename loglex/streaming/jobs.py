@@ -12,7 +12,7 @@ Sinks are exactly-once through idempotent writes keyed by micro-batch id:
 * the top-three table is rewritten per batch from the previous batch's table and
   the clients updated in this batch (counts only grow, so nobody else can enter);
 * the ingest appends each batch to ``day=<d>/batch=<n>`` partitions with dynamic
-  overwrite, after dropping repeated deliveries against the dedup state.
+  overwrite, after dropping lines that the table already has.
 
 Event-time state is bounded by watermarks: lines more than the allowed lateness
 behind the greatest logged instant seen are no longer counted.
@@ -121,18 +121,16 @@ def run_hits_per_window(spark, source: str, sink: str, checkpoint: str, files_pe
     return latest_rows(spark, sink, ["window_start"], ["window_end", "hits"])
 
 
-def late_arrivals(lines: DataFrame, lateness_minutes: int = 60, arrival_slack: str = "1 day") -> DataFrame:
+def late_arrivals(lines: DataFrame, lateness_minutes: int = 60) -> DataFrame:
     """Per arrival hour: lines with a logged instant and those that arrived more
-    than ``lateness_minutes`` after it. Arrival time is the stream's own order, so
-    its watermark needs only a small slack."""
-    stamped = _stamped(lines).withColumn("arrival", F.col("received_at").cast("timestamp"))
-    late = F.col("received_at") > F.timestamp_add("MINUTE", F.lit(lateness_minutes), F.col("event_time").cast("timestamp_ntz"))
-    per_hour = (
-        stamped.withWatermark("arrival", arrival_slack)
-        .groupBy(F.window("arrival", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
-    )
-    return per_hour.select(F.col("window.start").cast("timestamp_ntz").alias("arrival_hour"), "lines", "late_lines")
+    than ``lateness_minutes`` after it. Hours are cut on the timestamp_ntz clock. The
+    state is one row per arrival hour, so it is kept, and no line comes too late."""
+    logged = A.logged_at(F.col("line"))
+    late = F.col("received_at") > F.timestamp_add("MINUTE", F.lit(lateness_minutes), logged)
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    hour = F.floor(F.timestamp_diff("MINUTE", epoch, F.col("received_at")) / F.lit(60)).cast("int")
+    per_hour = lines.filter(logged.isNotNull()).groupBy(F.timestamp_add("HOUR", hour, epoch).alias("arrival_hour"))
+    return per_hour.agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
 
 
 def run_late_arrivals(spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
@@ -193,41 +191,44 @@ def run_top_clients(spark, source: str, sink: str, checkpoint: str, k: int = 3,
 
 
 def ingest_sink(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """Append the lines of a micro-batch that no earlier batch has stored.
+
+    A line is known by (log_file, byte_offset). The stored table itself is the memory
+    of what was seen, so a copy is dropped however late it comes, also after a restart;
+    the batch's own rows are left out of it, so replaying a batch rewrites the same rows.
+    """
+    keys = ["log_file", "byte_offset"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted, rejected = split_accepted(batch)
+        spark, name = batch.sparkSession, f"{batch_id:09d}"
+        new = batch.select(*QUARANTINE_COLUMNS).dropDuplicates(keys)
+        for path in (table, quarantine):
+            if path_exists(spark, path):
+                stored = spark.read.schema("log_file string, byte_offset bigint, batch string").parquet(path)
+                new = new.join(stored.filter(F.col("batch") < name), keys, "left_anti")
+        new = new.persist()
+        accepted, rejected = split_accepted(new)
         for df, path, parts in [(accepted, table, ["day"]), (rejected, quarantine, [])]:
             (
-                df.withColumn("batch", F.lit(f"{batch_id:09d}"))
+                df.withColumn("batch", F.lit(name))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*parts, "batch")
                 .parquet(path)
             )
-        batch.unpersist()
+        new.unpersist()
 
     return write
 
 
 def run_access_ingest(
-    spark, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 1, slack: str = "1 hour"
+    spark, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Continuous ingest into the day-partitioned table.
-
-    Repeated deliveries carry the same arrival time as the first copy, so
-    dropping duplicates of (log_file, byte_offset, received_at) under a watermark
-    on arrival time is exact while keeping the dedup state bounded.
-    """
+    """Continuous ingest into the day-partitioned table, every line exactly once."""
     from loglex.plans.ingest import read_log_table
 
     lines = read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)
-    unique = (
-        lines.withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", slack)
-        .dropDuplicates(["log_file", "byte_offset", "arrival"])
-        .select(*QUARANTINE_COLUMNS)
-    )
-    writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_sink(table, quarantine))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_sink(table, quarantine))
     run_until_caught_up(writer)
     return read_log_table(spark, table).select(*INGEST_COLUMNS)
 

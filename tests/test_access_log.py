@@ -148,3 +148,13 @@ def test_suite_writes_eleven_reports(spark, scratch, lines):
 def test_parse_filters_stay_in_the_jvm(log):
     plan = log.filter(F.col("status") == "404")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_referer_hosts(spark):
+    referers = ["https://User@Www.Site.ORG:8080/a?b", "https://www.site.org", "-", "", "android-app://com.x/", "http://", "no url", "HTTP://a.b?c@d"]
+    rows = [(f'1.1.1.1 - - [19/Dec/2020:10:00:00 +0100] "GET / HTTP/1.1" 200 1 "{r}" "ua"',) for r in referers]
+    got = {(r.scheme, r.host): r.hits for r in L.referer_host_hits(spark.createDataFrame(rows, "line string")).collect()}
+    hits = L.referer_hits(spark.createDataFrame(rows, "line string")).agg({"hits": "sum"}).first()[0]
+    assert sum(got.values()) == hits
+    assert got.pop((None, None)) == hits - 4
+    assert got == {("https", "www.site.org"): 2, ("android-app", "com.x"): 1, ("http", "a.b"): 1}

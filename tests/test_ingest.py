@@ -1,7 +1,9 @@
 """Ingest jobs: idempotent reruns, stops and restarts, and merged word totals."""
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglex.plans import ingest as I
@@ -69,3 +71,50 @@ def test_upsert_any_grouping_and_restart(spark, data_root, scratch):
 
     exact = dict(tuple(r) for r in word_count(corpus).collect())
     assert got["erpor"] == exact.get("erpor", 0) + 5
+
+
+def _line(file, offset, received="2020-12-20 10:00:00"):
+    text = f'10.0.0.{offset} - - [19/Dec/2020:10:00:00 +0100] "GET /{file} HTTP/1.1" 200 1'
+    return (file, offset, text, datetime.fromisoformat(received))
+
+
+LINES = "log_file string, byte_offset bigint, line string, received_at timestamp_ntz"
+MANIFEST = "log_file string, landed_at timestamp_ntz"
+
+
+def _stored(spark, root):
+    return sorted((r.log_file, r.byte_offset) for r in I.read_log_table(spark, f"{root}/table").collect())
+
+
+def test_files_landing_in_an_ingested_interval_are_added(spark, scratch):
+    rows, landed = [], []
+    for k, file in enumerate(["a", "b", "c"]):
+        rows += [_line(file, 1), _line(file, 2), _line(f"unlisted-{file}", 1)]
+        landed.append((file, datetime(2020, 12, 20, 10 + k)))
+        I.incremental_ingest(spark, spark.createDataFrame(rows, LINES), spark.createDataFrame(landed, MANIFEST), scratch)
+        assert _stored(spark, scratch) == sorted(r[:2] for r in rows)
+
+
+def test_a_stop_between_data_and_progress_stores_nothing_twice(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([_line("a", 1), _line("b", 1), _line("b", 2)], LINES)
+    manifest = spark.createDataFrame([("a", datetime(2020, 12, 20, 1)), ("b", datetime(2020, 12, 20, 9))], MANIFEST)
+    write = I._write_batch
+
+    def stop_before_progress(df, path, *rest):
+        if path.endswith("/progress"):
+            raise KeyboardInterrupt
+        write(df, path, *rest)
+
+    monkeypatch.setattr(I, "_write_batch", stop_before_progress)
+    with pytest.raises(KeyboardInterrupt):
+        I.incremental_ingest(spark, lines, manifest, scratch)
+    monkeypatch.undo()
+    I.incremental_ingest(spark, lines, manifest, scratch, batch_minutes=60)
+    assert _stored(spark, scratch) == [("a", 1), ("b", 1), ("b", 2)]
+
+
+def test_upsert_of_an_empty_corpus_keeps_the_start(spark, scratch):
+    start = spark.createDataFrame([("a", 5)], "word string, freq long")
+    corpus = spark.createDataFrame([], "corpus_file string, line_no long, line string")
+    I.upsert_word_counts(spark, start, corpus, scratch)
+    assert [tuple(r) for r in I.current_word_counts(spark, scratch).collect()] == [("a", 5)]

@@ -41,6 +41,7 @@ CASES = [
     (LQ.log_manifest_reconciliation, LQ.LOG_MANIFEST_RECONCILIATION_SQL),
     (LQ.late_line_report, LQ.LATE_LINE_REPORT_SQL),
     (LQ.hits_per_site, LQ.HITS_PER_SITE_SQL),
+    (LQ.bytes_per_site_day, LQ.BYTES_PER_SITE_DAY_SQL),
     (LQ.host_offset_check, LQ.HOST_OFFSET_CHECK_SQL),
     (LQ.client_sessions, LQ.CLIENT_SESSIONS_SQL),
     (LQ.path_transitions, LQ.PATH_TRANSITIONS_SQL),

@@ -1,6 +1,7 @@
 """Streaming jobs: the final tables equal the batch answers, across a restart."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -74,3 +75,30 @@ def test_client_sessions_equal_batch_sessions(spark, access, scratch):
 
     got = run_twice(spark, access, "received_at", J.run_client_sessions, scratch)
     assert normalized(got.collect()) == normalized(client_sessions(access).collect())
+
+
+def _delivered(offset, received):
+    line = f'10.0.0.{offset} - - [19/Dec/2020:10:00:00 +0100] "GET /a HTTP/1.1" 200 1'
+    return ("a", offset, line, datetime.fromisoformat(received))
+
+
+def test_ingest_keeps_late_lines_and_drops_late_copies(spark, scratch):
+    source, rest = f"{scratch}/source", (f"{scratch}/t", f"{scratch}/q", f"{scratch}/c")
+    rounds = [
+        [_delivered(1, "2020-12-20 10:00:00"), _delivered(2, "2020-12-20 10:15:00")],
+        [_delivered(1, "2020-12-21 11:00:00"), _delivered(3, "2020-12-20 02:00:00"), _delivered(3, "2020-12-20 03:00:00")],
+    ]
+    for rows in rounds:
+        spark.createDataFrame(rows, J.ACCESS_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        table = J.run_access_ingest(spark, source, *rest)
+    assert sorted(r.byte_offset for r in table.collect()) == [1, 2, 3]
+
+
+def test_arrival_hours_do_not_depend_on_the_session_zone(spark):
+    lines = spark.createDataFrame([_delivered(1, "2020-12-20 10:15:00"), _delivered(2, "2020-12-19 09:30:00")], J.ACCESS_LINES_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted(tuple(r) for r in J.late_arrivals(lines).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(datetime(2020, 12, 19, 9), 1, 0), (datetime(2020, 12, 20, 10), 1, 1)]
