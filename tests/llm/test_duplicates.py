@@ -30,7 +30,7 @@ def test_near_duplicates_of_odd_rows(spark):
     rows = [
         (5, base), (3, edited), (4, base.upper() + "\n"), (9, sentence(rng, 200)), (7, None), (8, ""), (6, " \t"),
         (10, "two words"), (11, "Two  words"), (12, "two"), (3, edited), (None, base), (None, "alone"), (9, base),
-    ]
+    ]
     got = near_duplicates(spark.createDataFrame([(*r, "x") for r in rows], DOCUMENT)).collect()
     assert len(got) == len(rows)
     found = sorted(((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got), key=repr)
@@ -39,7 +39,7 @@ def test_near_duplicates_of_odd_rows(spark):
         [(5, n, 3, False), (3, n, 3, True), (4, n, 3, False), (9, n, 9, True), (7, 0, 7, True), (8, 0, 8, True), (6, 0, 6, True),
          (10, 1, 10, True), (11, 1, 10, False), (12, 1, 12, True), (3, n, 3, True), (None, n, 3, False), (None, 1, None, True), (9, n, 3, False)],
         key=repr,
-    )
+    )
 
 
 def test_a_large_family_of_near_copies_is_one_group(spark):
