@@ -22,10 +22,6 @@ def count_under(df: DataFrame, key_value, key_name: str, name: str = "hits") ->
     return df.groupBy(F.lit(key_value).alias(key_name)).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by(df: DataFrame, keys: Sequence[str | Column], measure: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(name))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, optionally numbered 1..k in ``rank_col``.
 
