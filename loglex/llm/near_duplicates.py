@@ -9,8 +9,8 @@ Documents with equal shingle sets form a class, and only classes go into the tab
 each bucket, every class is compared on its full shingle set with the ``HUBS`` members
 that meet the most others; in a bucket of up to ``HUBS + 1`` that is every pair. A family
 of near copies is held together by its least edited members, and these are the hubs.
-Classes of larger buckets that are still apart from a neighbour are then compared with
-``MORE_HUBS`` members of their largest bucket.
+Where a larger bucket is still in several groups after that, a join on the rarest shingles
+of its classes finds every pair that can be similar enough, so no link in it is lost.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from loglex.llm.tables import saved
 SIDE = 7
 MINHASHES = 2
 HUBS = 8
-MORE_HUBS = 48
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, size=(2 * SIDE * MINHASHES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -113,30 +112,65 @@ def shared_tables(classes: DataFrame) -> DataFrame:
     return members.join(members.groupBy("class_id").agg(F.sum("members").alias("reach")), "class_id")
 
 
-def hub_pairs(members: DataFrame, asking: DataFrame, hubs: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of the classes ``asking`` and the ``hubs`` members of their buckets with
-    the largest reach, if their sizes allow the similarity."""
+def hub_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of all classes and the ``HUBS`` members of their buckets with the largest
+    reach, if their sizes allow a similarity of ``percent`` %."""
     first = Window.partitionBy("key").orderBy(F.desc("reach"), "class_id")
-    best = members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= hubs)
+    best = members.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
     best = best.select("key", F.col("class_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     small, large = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
     return (
-        asking.join(best, "key")
-        .where((F.col("class_id") != F.col("hub")) & (small >= similarity * large))
+        members.join(best, "key")
+        .where((F.col("class_id") != F.col("hub")) & (100 * small >= percent * large))
         .select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b"))
         .distinct()
     )
 
 
-def pairs_apart(members: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Further pairs for classes of large buckets, each with the hubs of its largest one,
-    as far as ``roots`` (node, root) has the two in different groups."""
-    large = members.where(F.col("members") > HUBS + 1)
-    largest = large.groupBy("class_id").agg(F.max(F.struct("members", "key")).alias("top"), F.first("n_shingles").alias("n_shingles"))
-    pairs = hub_pairs(large, largest.select("class_id", "n_shingles", "top.key"), MORE_HUBS, similarity)
-    of_a, of_b = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    apart = ~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))
-    return pairs.join(of_a, "a", "left").join(of_b, "b", "left").where(apart).select("a", "b")
+def classes_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The classes of large buckets whose members are still in several groups by ``roots``
+    (node, root): class_id, root and asks.
+
+    A class asks if one of its buckets holds more of another group. Of two classes that
+    share a bucket and are in different groups, at least one asks.
+    """
+    large = (
+        members.where(F.col("members") > HUBS + 1)
+        .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
+        .select("key", "class_id", F.coalesce("root", "class_id").alias("root"))
+    )
+    groups = large.groupBy("key", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("key").agg(F.count("*").alias("groups"), F.max(F.struct("n", "root")).alias("largest"))
+    asks = F.bool_or(F.col("root") != F.col("largest.root"))
+    return large.join(largest.where("groups > 1"), "key").groupBy("class_id", "root").agg(asks.alias("asks"))
+
+
+def rare_shingle_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of an asking class and one of another group that can reach ``percent`` %.
+
+    With all sets in one order, rarest shingles first, two similar sets share a shingle
+    near the start of both: after their first common shingle, enough of each must be left
+    for the overlap they need. So only these shingles are joined.
+    """
+    shingles = apart.join(sets, "class_id").select(
+        "class_id", "root", "asks", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    rarest_first = Window.partitionBy("class_id").orderBy("frequency", "shingle")
+    left = F.col("n") - F.row_number().over(rarest_first) + 1
+    first = saved(
+        shingles.join(shared, "shingle")
+        .withColumn("left", left)
+        .where((100 * F.col("left") >= percent * F.col("n")) & (F.col("frequency") > 1)),
+        "rare-shingles",
+    )
+    asking, other = first.where("asks").alias("x"), first.alias("y")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    return (
+        asking.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & enough)
+        .select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b"))
+        .distinct()
+    )
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -192,14 +226,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "shingle-classes",
     )
     members = saved(shared_tables(classes.where("first_id IS NOT NULL")), "bucket-members")
-    pairs = saved(hub_pairs(members, members, HUBS, percent / 100), "candidate-pairs")
-    needed = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
+    pairs = saved(hub_pairs(members, percent), "candidate-pairs")
+    crowded = members.where(F.col("members") > HUBS + 1).select("class_id")
+    needed = crowded.union(pairs.select("a")).union(pairs.select("b")).distinct()
     firsts = classes.join(needed, "class_id").select("class_id", "set_sum", F.col("first_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(firsts, "doc_id")
     sets = saved(class_shingles(texts, width), "shingle-sets")
     links = saved(similar_pairs(pairs, sets, percent), "near-links")
-    more = saved(similar_pairs(pairs_apart(members, connected(links), percent / 100), sets, percent), "near-links")
-    roots = connected(links.union(more))
+    apart = saved(classes_apart(members, connected(links)), "classes-apart")
+    rest = saved(similar_pairs(rare_shingle_pairs(apart, sets, percent), sets, percent), "near-links")
+    roots = connected(links.union(rest))
     rooted = (
         classes.join(roots, F.col("class_id") == F.col("node"), "left")
         .select(*identity, "first_id", F.coalesce("root", "class_id").alias("root"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loglex.llm.exact_copies import directory, exact_copies
 from loglex.llm.line_spread import drop_spread_lines
-from loglex.llm.near_duplicates import connected, near_duplicates
+from loglex.llm.near_duplicates import connected, near_duplicates, rare_shingle_pairs, similar_pairs
 from loglex.llm.queries import exact_copy_groups, near_duplicate_groups
 from tests.llm import plain
 
@@ -55,6 +55,24 @@ def test_a_large_family_of_near_copies_is_one_group(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: root for i, (_, root) in plain.near_groups(rows, 4).items()}
 
 
+def test_rare_shingles_find_every_link_between_groups(spark):
+    rng = random.Random(8)
+    sets = []
+    for k in range(150):  # all share 60 shingles; each third is an edited copy of the set before it
+        own = {rng.randrange(1000, 10**9) for _ in range(rng.randint(10, 30))}
+        sets.append(set(range(60)) | own if k % 3 else set(sorted(sets[k - 1])[rng.randint(0, 15):] if k else range(60)) | {k})
+    groups = [rng.randrange(40) for _ in sets]
+    asks = [g % 4 > 0 for g in groups]
+    apart = spark.createDataFrame(list(zip(range(150), groups, asks, strict=True)), "class_id long, root long, asks boolean")
+    table = spark.createDataFrame([(k, sorted(s)) for k, s in enumerate(sets)], "class_id long, shingles array<long>")
+    want = {
+        (a, b) for b in range(150) for a in range(b)
+        if groups[a] != groups[b] and (asks[a] or asks[b]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    pairs = rare_shingle_pairs(apart, table, 80)
+    assert {tuple(r) for r in similar_pairs(pairs, table, 80).collect()} == want and len(want) > 20
+
+
 def test_duplicates_of_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert near_duplicates(none).count() == exact_copies(none).count() == drop_spread_lines(none).count() == 0
