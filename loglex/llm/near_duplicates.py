@@ -206,6 +206,12 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def links_of_groups(links: DataFrame, apart: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of groups that ``links`` between classes join."""
+    of_a, of_b = (apart.select(F.col("class_id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
+    return links.join(of_a, "a").join(of_b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicates among ``documents`` (doc_id, text; other columns are ignored).
 
@@ -233,12 +239,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     texts = documents.select("doc_id", "text").join(firsts, "doc_id")
     sets = saved(class_shingles(texts, width), "shingle-sets")
     links = saved(similar_pairs(pairs, sets, percent), "near-links")
-    apart = saved(classes_apart(members, connected(links)), "classes-apart")
-    rest = saved(similar_pairs(rare_shingle_pairs(apart, sets, percent), sets, percent), "near-links")
-    roots = connected(links.union(rest))
+    groups = connected(links)
+    apart = saved(classes_apart(members, groups), "classes-apart")
+    rest = similar_pairs(rare_shingle_pairs(apart, sets, percent), sets, percent)
+    merged = connected(links_of_groups(rest, apart)).select(F.col("node").alias("group"), F.col("root").alias("top"))
     rooted = (
-        classes.join(roots, F.col("class_id") == F.col("node"), "left")
-        .select(*identity, "first_id", F.coalesce("root", "class_id").alias("root"))
+        classes.join(groups, F.col("class_id") == F.col("node"), "left")
+        .withColumn("group", F.coalesce("root", "class_id"))
+        .join(merged, "group", "left")
+        .select(*identity, "first_id", F.coalesce("top", "group").alias("root"))
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.join(smallest, "root").select(*identity, "component_id")
