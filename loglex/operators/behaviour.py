@@ -20,6 +20,9 @@ from loglex.operators.access_log import parse_access_log
 CRAWLER_AGENT_PATTERN = r"(?i)(bot|crawl|spider|slurp|fetch|python|curl|wget|httpclient|scrapy|feed)"
 STATIC_PATH_PATTERN = r"(?i)\.(css|js|png|gif|jpe?g|ico|svg|woff2?)(\?|$)|^/static/|^/images/"
 
+# A silence is scored as an outage for this many days after the last day with lines.
+QUIET_DAYS = 7
+
 FEATURES = ["log_hits", "post_share", "head_share", "error_share", "static_share", "log_mean_bytes", "path_variety", "night_share"]
 
 
@@ -91,9 +94,9 @@ def anomaly_minutes(lines: DataFrame, z_threshold: float = 4.0, min_excess: floa
     baseline by more than ``z_threshold`` Poisson standard deviations and by at
     least ``min_excess`` lines (so a single line in a quiet minute is no alarm).
 
-    Every minute between the first and last logged instant is scored, including
-    minutes without lines, from a grid built with ``range`` (its size grows with
-    the time span, not with the lines).
+    Minutes without lines are scored too, on every day with lines and the
+    ``QUIET_DAYS`` after it. A single line with a junk date, centuries off, thus adds
+    a few days of minutes and not all those in between.
     """
     minute = F.date_trunc("minute", A.logged_at(F.col("line"))).cast("timestamp_ntz")
     counts = lines.select(minute.alias("minute")).filter(F.col("minute").isNotNull()).groupBy("minute").agg(
@@ -108,8 +111,12 @@ def anomaly_minutes(lines: DataFrame, z_threshold: float = 4.0, min_excess: floa
         return counts.select(
             "minute", "hits", F.lit(0.0).alias("expected"), F.lit(0.0).alias("z_score"), F.lit("").alias("direction")
         )
-    spark = lines.sparkSession
-    grid = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.timestamp_add("MINUTE", F.col("id").cast("int"), epoch).alias("minute"))
+    day = F.floor(since / F.lit(1440))
+    days = counts.select(day.alias("day")).distinct()
+    days = days.select(F.explode(F.sequence("day", F.col("day") + QUIET_DAYS)).alias("day")).distinct()
+    minutes = days.select(F.explode(F.sequence(F.col("day") * 1440, F.col("day") * 1440 + 1439)).alias("id"))
+    minutes = minutes.filter(F.col("id").between(bounds["lo"], bounds["hi"]))
+    grid = minutes.select(F.timestamp_add("MINUTE", F.col("id").cast("int"), epoch).alias("minute"))
     full = grid.join(counts, "minute", "left").select("minute", F.coalesce("hits", F.lit(0)).alias("hits"))
     mean = full.agg(F.avg("hits")).first()[0]
     hourly = full.groupBy(F.hour("minute").alias("_h")).agg((F.avg("hits") / F.lit(mean)).alias("_fh"))

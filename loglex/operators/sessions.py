@@ -1,7 +1,9 @@
 """Per-client ordering: sessions split by inactivity and path-to-path transitions.
 
 A plain window partitioned by client sorts all of a client's lines in one task,
-which fails when one client sends a large share of the traffic. Here the lines
+which fails when one client sends a large share of the traffic. Sessions only need
+the first and last instant and the count of each (client, time bucket), aggregated
+before the shuffle. Transitions need the lines in order: for them the lines
 are shuffled once, by (client, time bucket). Inside each bucket a window finds
 the local sessions (runs with no gap above the limit) and everything that only
 needs neighbours inside the bucket. What crosses a bucket edge is decided on the
@@ -76,25 +78,27 @@ def client_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).filter(F.col("client").isNotNull())
 
 
-def sessions_of(events: DataFrame, key: str, ts_col: str, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
-    """(key, session_start, session_end, hits) of events split by inactivity."""
-    runs = (
-        local_runs(events.select(key, ts_col), key, ts_col, gap_minutes, bucket_minutes=bucket_minutes)
-        .filter(F.col(ts_col).isNotNull())
-        .groupBy(key, BUCKET, "local_start")
-        .agg(F.max(ts_col).alias("local_end"), F.count(F.lit(1)).alias("n"))
-    )
+def sessions_of_runs(runs: DataFrame, key: str, gap_minutes: int) -> DataFrame:
+    """(key, session_start, session_end, hits) from runs (key, local_start, local_end, n)."""
     return merge_runs(runs, key, gap_minutes).groupBy(key, "session_start").agg(
         F.max("local_end").alias("session_end"), F.sum("n").cast("bigint").alias("hits")
     )
 
 
-def client_sessions(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
-    """(client, session_start, session_end, hits) per inactivity-separated session."""
-    events = client_events(lines)
-    return sessions_of(events, "client", "logged_at", gap_minutes, bucket_minutes).select(
-        "client", "session_start", "session_end", "hits"
-    )
+def run_columns(ts_col: str):
+    """The aggregates that make a run of events no further apart than the gap."""
+    return F.min(ts_col).alias("local_start"), F.max(ts_col).alias("local_end"), F.count(F.lit(1)).alias("n")
+
+
+def client_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(client, session_start, session_end, hits) per inactivity-separated session.
+
+    Events in one time bucket as long as the gap always belong together, so each
+    bucket is aggregated to one run before anything is shuffled or sorted.
+    """
+    events = with_time_bucket(client_events(lines).select("client", "logged_at"), "logged_at", gap_minutes)
+    runs = events.groupBy("client", BUCKET).agg(*run_columns("logged_at")).filter(F.col("local_start").isNotNull())
+    return sessions_of_runs(runs, "client", gap_minutes)
 
 
 def path_transitions(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglex.functions import access_log as A
 from loglex.functions import text as T
 from loglex.operators.aggregate import top_k
+from loglex.operators.sessions import run_columns, sessions_of_runs
 from loglex.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS, split_accepted
 from loglex.sources.fs import path_exists
 
@@ -236,98 +237,33 @@ def run_access_ingest(
 # ------------------------------------------------------------ sessions
 
 
-RUN_SCHEMA = "client string, bucket long, local_start long, local_end long, n long"
-RUN_STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
-
-
-def _merge_bucket_runs(gap_micros: int, bucket_micros: int):
-    """State function for one (client, bucket): fold new instants into the bucket's
-    runs (instants at most ``gap_micros`` apart form one run) and emit all runs of
-    the bucket. The state holds a few runs per bucket, never the lines."""
-    import pandas as pd
-
-    def merge(key, batches, state):
-        client, bucket = key[0], int(key[1])
-        if state.hasTimedOut:
-            state.remove()
-            return
-        starts, ends, counts = ([], [], [])
-        if state.exists:
-            starts, ends, counts = ([int(v) for v in x] for x in state.get)
-        items = list(zip(starts, ends, counts))
-        for pdf in batches:
-            items.extend((int(t), int(t), 1) for t in pdf["t"])
-        items.sort()
-        runs = []
-        for s, e, c in items:
-            if runs and s <= runs[-1][1] + gap_micros:
-                ps, pe, pc = runs[-1]
-                runs[-1] = (ps, max(pe, e), pc + c)
-            else:
-                runs.append((s, e, c))
-        state.update(([int(r[0]) for r in runs], [int(r[1]) for r in runs], [int(r[2]) for r in runs]))
-        state.setTimeoutTimestamp(int((bucket + 1) * bucket_micros // 1000 + gap_micros // 1000))
-        yield pd.DataFrame(
-            {
-                "client": [client] * len(runs),
-                "bucket": [bucket] * len(runs),
-                "local_start": [r[0] for r in runs],
-                "local_end": [r[1] for r in runs],
-                "n": [r[2] for r in runs],
-            }
-        )
-
-    return merge
-
-
-def session_runs(lines: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60, lateness: str = "4 days") -> DataFrame:
-    """Streaming runs per (client, bucket), re-emitted whenever a bucket changes.
+def session_runs(lines: DataFrame, gap_minutes: int = 30, lateness: str = "4 days") -> DataFrame:
+    """Streaming runs per client and time bucket as long as the gap: client, bucket,
+    local_start, local_end, n.
 
     Lines up to ``lateness`` behind the greatest logged instant seen still join
     their bucket; a bucket's state is dropped once the watermark has passed it.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    bucket_micros = bucket_minutes * 60_000_000
     events = (
         _stamped(lines)
         .select(A.client(F.col("line")).alias("client"), "event_time")
         .filter(F.col("client").isNotNull())
         .withWatermark("event_time", lateness)
-        .withColumn("t", F.unix_micros("event_time"))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros)).cast("long"))
-    )
-    return events.groupBy("client", "bucket").applyInPandasWithState(
-        _merge_bucket_runs(gap_minutes * 60_000_000, bucket_micros),
-        RUN_SCHEMA,
-        RUN_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
     )
-
-
-def sessions_from_run_log(spark: SparkSession, path: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions from the changelog of bucket runs: the latest emission of each
-    bucket holds its current runs; runs are then merged across buckets."""
-    from loglex.operators.sessions import merge_runs
-
-    log = spark.read.parquet(path)
-    latest = log.groupBy("client", "bucket").agg(F.max("batch_id").alias("batch_id"))
-    runs = log.join(latest, ["client", "bucket", "batch_id"]).select(
+    runs = events.groupBy("client", F.window("event_time", f"{gap_minutes} minutes")).agg(*run_columns("event_time"))
+    return runs.select(
         "client",
-        F.timestamp_micros("local_start").cast("timestamp_ntz").alias("local_start"),
-        F.timestamp_micros("local_end").cast("timestamp_ntz").alias("local_end"),
+        F.col("window.start").cast("timestamp_ntz").alias("bucket"),
+        F.col("local_start").cast("timestamp_ntz").alias("local_start"),
+        F.col("local_end").cast("timestamp_ntz").alias("local_end"),
         "n",
     )
-    return merge_runs(runs, "client", gap_minutes).groupBy("client", "session_start").agg(
-        F.max("local_end").alias("session_end"), F.sum("n").cast("bigint").alias("hits")
-    ).select("client", "session_start", "session_end", "hits")
 
 
-def run_client_sessions(spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    runs = session_runs(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
-    writer = runs.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        changelog_sink(sink)
-    )
-    run_until_caught_up(writer)
-    return sessions_from_run_log(spark, sink)
+def run_client_sessions(
+    spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1, gap_minutes: int = 30
+) -> DataFrame:
+    """Sessions of all lines so far: the current runs of the sink, merged across buckets."""
+    _run_aggregate(session_runs(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch), gap_minutes), sink, checkpoint)
+    runs = latest_rows(spark, sink, ["client", "bucket"], ["local_start", "local_end", "n"])
+    return sessions_of_runs(runs, "client", gap_minutes)
