@@ -89,3 +89,6 @@ def test_anomaly_minutes_find_a_spike(spark):
     lines += [log_line("10.0.0.8", "/x", when=spike.strftime("%d/%b/%Y:%H:%M:%S"))] * 30
     got = B.anomaly_minutes(lines_of(spark, lines)).collect()
     assert [r.minute for r in got if r.direction == "high"] == [spike]
+    lines.append(log_line("10.0.0.7", "/a", when="01/Jan/0001:00:00:00"))  # a made-up junk date
+    got = B.anomaly_minutes(lines_of(spark, lines)).collect()
+    assert [r.minute for r in got if r.direction == "high"] == [spike]
