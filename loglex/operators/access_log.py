@@ -263,16 +263,22 @@ def malformed_line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame
     return count_by(lines.select(line_kind(line_col).alias("kind")), ["kind"], name="lines")
 
 
-def referer_host_hits(lines: DataFrame) -> DataFrame:
-    """Lines per scheme and host of the referer; referers that are no URL share a NULL row.
+# A URL's scheme and host; user name and port are left out.
+REFERER_URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(?::[0-9]*)?(?:[/?#]|\z)"
 
-    The host is without user name and port. Scheme and host are in lower case (A-Z only).
-    """
-    url = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(?::[0-9]*)?(?:[/?#]|$)"
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    host = F.nullif(F.regexp_extract("referer", url, 2), F.lit(""))
-    scheme = F.when(host.isNotNull(), F.regexp_extract("referer", url, 1))
-    split = referer_hits(lines).select(
-        F.translate(scheme, upper, lower).alias("scheme"), F.translate(host, upper, lower).alias("host"), "hits"
-    )
+
+def ascii_lower(text) -> "F.Column":
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def referer_host(referer) -> "F.Column":
+    """The host of a referer in lower case (A-Z only); NULL if it is no URL with a host."""
+    return ascii_lower(F.nullif(F.regexp_extract(referer, REFERER_URL_PATTERN, 2), F.lit("")))
+
+
+def referer_host_hits(lines: DataFrame) -> DataFrame:
+    """Lines per scheme and host of the referer; referers that are no URL share a NULL row."""
+    host = referer_host(F.col("referer"))
+    scheme = F.when(host.isNotNull(), F.regexp_extract("referer", REFERER_URL_PATTERN, 1))
+    split = referer_hits(lines).select(ascii_lower(scheme).alias("scheme"), host.alias("host"), "hits")
     return split.groupBy("scheme", "host").agg(F.sum("hits").cast("bigint").alias("hits"))

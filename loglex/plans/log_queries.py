@@ -6,13 +6,18 @@ job says otherwise. Each function returns the result lazily as a DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglex.operators import access_log as L
 from loglex.operators import delivery as D
 from loglex.operators import sessions as S
+from loglex.operators import site_logs as G
 from loglex.operators import sketches as K
+from loglex.operators import visits as V
+from loglex.session import scratch_path
 from loglex.sources import tables
 
 
@@ -193,6 +198,49 @@ def path_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.groupBy(F.size(segments).cast("int").alias("depth")).agg(F.count(F.lit(1)).alias("hits"))
 
 
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.client_retention(_lines(spark, tables_dir))
+
+
+def broken_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.broken_links(_lines(spark, tables_dir))
+
+
+def landing_page_report(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return V.landing_pages(_lines(spark, tables_dir), gap_minutes)
+
+
+def site_log_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write one log per site to ``<output>/sites`` and the lines without a logged time
+    to ``<output>/untimed``; return the merged logs."""
+    output = output or scratch_path(spark, "site-logs")
+    merged, untimed = G.merge_site_logs(
+        _lines(spark, tables_dir), tables.log_files(spark, tables_dir), tables.hosts(spark, tables_dir)
+    )
+    G.write_site_logs(merged, f"{output}/sites")
+    untimed.write.parquet(f"{output}/untimed")
+    return spark.read.schema(merged.schema).parquet(f"{output}/sites").select(*G.MERGED_COLUMNS)
+
+
+#: Session setting: the secret key of the pseudonyms in a shared log.
+PSEUDONYM_KEY = "spark.loglex.pseudonymKey"
+
+
+def access_log_pseudonymize(
+    spark: SparkSession, tables_dir: str, key: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write a copy of the log whose clients are pseudonyms, and return it.
+
+    The key comes from the argument, else from ``spark.loglex.pseudonymKey``. Without
+    either, a new random key is used and forgotten, so pseudonyms hold for this run only.
+    """
+    key = key or spark.conf.get(PSEUDONYM_KEY, None)
+    output = output or scratch_path(spark, "shareable-log")
+    shareable = G.pseudonymize(_lines(spark, tables_dir), key.encode() if key else secrets.token_bytes(32))
+    shareable.write.parquet(output)
+    return spark.read.schema(shareable.schema).parquet(output)
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_distinct_per(_log(spark, tables_dir), "day", "client", "clients_estimate")
 
@@ -437,3 +485,42 @@ PATH_DEPTH_HISTOGRAM_SQL = _with_log(
     "SELECT CAST(len(list_filter(string_split(split_part(path, '?', 1), '/'), lambda x: x <> '')) AS INTEGER) AS depth, "
     "count(*) AS hits FROM log WHERE path IS NOT NULL GROUP BY 1"
 )
+# The typed log with each line's logged instant.
+_TIMED_LOG = (
+    "WITH log AS (" + ACCESS_LOG_SQL + "), st AS (SELECT DISTINCT line, logged_at FROM (" + STAMPED_LINES_SQL + ")), "
+    "timed AS (SELECT log.*, st.logged_at FROM log JOIN st ON log.line = st.line WHERE st.logged_at IS NOT NULL)"
+)
+CLIENT_RETENTION_SQL = _TIMED_LOG + """,
+d AS (SELECT DISTINCT client, CAST(logged_at AS DATE) AS day FROM timed WHERE client IS NOT NULL),
+f AS (SELECT client, min(day) AS first_day FROM d GROUP BY client)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS clients,
+  count(*) / (SELECT count(*) FROM f AS g WHERE g.first_day = f.first_day) AS share
+FROM d JOIN f USING (client) GROUP BY 1, 2
+"""
+BROKEN_LINK_REPORT_SQL = _TIMED_LOG + """,
+w AS (SELECT path, max(logged_at) AS last_worked FROM timed
+      WHERE regexp_full_match(status, '[23][0-9]{2}') GROUP BY path)
+SELECT t.path, t.pc[4] AS referer, w.last_worked, count(*) AS hits FROM timed t LEFT JOIN w ON t.path = w.path
+WHERE t.path IS NOT NULL AND t.status = '404' AND t.pc[4] NOT IN ('', '-')
+  AND (w.last_worked IS NULL OR t.logged_at > w.last_worked)
+GROUP BY ALL
+"""
+LANDING_PAGE_REPORT_SQL = _TIMED_LOG + r""",
+ev AS (SELECT DISTINCT ON (log_file, byte_offset) * FROM timed WHERE client IS NOT NULL),
+a AS (SELECT *, CASE WHEN logged_at <= lag(logged_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+      FROM ev WINDOW w AS (PARTITION BY client ORDER BY logged_at, log_file, byte_offset)),
+b AS (SELECT *, sum(fresh) OVER (PARTITION BY client ORDER BY logged_at, log_file, byte_offset) AS sid FROM a),
+s AS (SELECT count(*) AS pages, first(path ORDER BY logged_at, log_file, byte_offset) AS landing_path,
+        first(pc[4] ORDER BY logged_at, log_file, byte_offset) AS referer
+      FROM b WHERE path IS NOT NULL GROUP BY client, sid)
+SELECT landing_path, nullif(lower(regexp_extract(referer,
+    '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#]*?)(?::[0-9]*)?(?:[/?#]|$)', 1)), '') AS source,
+  count(*) AS sessions, count(*) FILTER (WHERE pages = 1) AS bounces, CAST(sum(pages) AS BIGINT) AS page_lines
+FROM s GROUP BY 1, 2
+"""
+SITE_LOG_MERGE_SQL = "WITH st AS (" + STAMPED_LINES_SQL + """),
+o AS (SELECT DISTINCT ON (log_file, byte_offset) log_file, byte_offset, line, logged_at FROM st WHERE logged_at IS NOT NULL)
+SELECT o.log_file, o.byte_offset, h.site,
+  row_number() OVER (PARTITION BY h.site ORDER BY o.logged_at, o.log_file, o.byte_offset) AS position, o.logged_at, o.line
+FROM o LEFT JOIN log_files f ON o.log_file = f.log_file LEFT JOIN hosts h ON f.host_id = h.host_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglex.operators import sketches as K
 from loglex.operators import text as X
+from loglex.operators import word_index as W
 from loglex.session import scratch_path
 from loglex.sources import tables
 from loglex.sources.lines import read_lines, write_lines_per_file
@@ -80,6 +81,17 @@ def sorted_report(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFra
     return X.sorted_word_report(_corpus(spark, tables_dir), k)
 
 
+def corpus_word_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the search index of the corpus and return it; ``look_up`` finds a word in it."""
+    output = output or scratch_path(spark, "word-index")
+    W.write_word_index(W.word_index(_corpus(spark, tables_dir)), output)
+    return spark.read.parquet(output)
+
+
+def corpus_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return W.keywords(_corpus(spark, tables_dir), k)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_distinct_words(_corpus(spark, tables_dir))
 
@@ -218,3 +230,18 @@ REPORT_MERGE_SQL = (
     "SELECT key AS word, CAST(sum(value) AS BIGINT) AS total, count(DISTINCT report_file) AS files FROM "
     f"({REPORT_READ_BACK_SQL}) WHERE starts_with(report_file, 'reports/wordcount-') GROUP BY key"
 )
+# Terms: maximal runs of letters, combining marks and decimal digits, in lower case.
+_TERMS = (
+    r"SELECT corpus_file, line_no, lower(unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+'))) AS term FROM corpus_lines"
+)
+CORPUS_WORD_INDEX_SQL = (
+    "SELECT term, corpus_file, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines "
+    f"FROM ({_TERMS}) GROUP BY term, corpus_file"
+)
+CORPUS_KEYWORDS_SQL = f"""
+WITH c AS (SELECT corpus_file, term, count(*) AS occurrences FROM ({_TERMS}) GROUP BY ALL),
+d AS (SELECT term, count(*) AS files FROM c GROUP BY term),
+s AS (SELECT c.*, round(occurrences * ln((SELECT count(DISTINCT corpus_file) FROM c) / files), 6) AS score FROM c JOIN d USING (term)),
+r AS (SELECT *, row_number() OVER (PARTITION BY corpus_file ORDER BY score DESC, term) AS rank FROM s)
+SELECT corpus_file, CAST(rank AS INTEGER) AS rank, term, occurrences, score FROM r WHERE rank <= 10
+"""

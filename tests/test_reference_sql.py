@@ -48,6 +48,10 @@ CASES = [
     (LQ.session_length_histogram, LQ.SESSION_LENGTH_HISTOGRAM_SQL),
     (LQ.status_class_per_hour, LQ.STATUS_CLASS_PER_HOUR_SQL),
     (LQ.path_depth_histogram, LQ.PATH_DEPTH_HISTOGRAM_SQL),
+    (LQ.client_retention, LQ.CLIENT_RETENTION_SQL),
+    (LQ.broken_link_report, LQ.BROKEN_LINK_REPORT_SQL),
+    (LQ.landing_page_report, LQ.LANDING_PAGE_REPORT_SQL),
+    (LQ.site_log_merge, LQ.SITE_LOG_MERGE_SQL),
     (RJ.directory_hits_report, RJ.DIRECTORY_HITS_REPORT_SQL),
     (RJ.client_hits_report, RJ.CLIENT_HITS_REPORT_SQL),
     (RJ.method_counts_report, RJ.METHOD_COUNTS_REPORT_SQL),
@@ -79,6 +83,8 @@ CASES = [
     (TQ.report_write_roundtrip, TQ.REPORT_WRITE_ROUNDTRIP_SQL),
     (TQ.report_read_back, TQ.REPORT_READ_BACK_SQL),
     (TQ.report_merge, TQ.REPORT_MERGE_SQL),
+    (TQ.corpus_word_index, TQ.CORPUS_WORD_INDEX_SQL),
+    (TQ.corpus_keywords, TQ.CORPUS_KEYWORDS_SQL),
 ]
 
 
