@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +31,7 @@ from loglex.functions import text as T
 from loglex.operators.aggregate import top_k
 from loglex.operators.sessions import run_columns, sessions_of_runs
 from loglex.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS, split_accepted
-from loglex.sources.fs import path_exists
+from loglex.sources.fs import last_complete_batch, path_exists
 
 ACCESS_LINES_SCHEMA = "log_file string, byte_offset bigint, line string, received_at timestamp_ntz"
 CORPUS_LINES_SCHEMA = "corpus_file string, line_no bigint, lang string, line string"
@@ -100,19 +100,29 @@ def run_word_counts(spark, source: str, sink: str, checkpoint: str, files_per_ba
 # ------------------------------------------------------------ event-time windows
 
 
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def _stamped(lines: DataFrame) -> DataFrame:
-    """Lines with their logged instant as an event-time column (UTC session clock)."""
-    return lines.select("*", A.logged_at(F.col("line")).cast("timestamp").alias("event_time")).filter(
-        F.col("event_time").isNotNull()
-    )
+    """Lines with their logged instant, also as an event-time column for watermarks.
+
+    The event time is counted from the epoch, so it does not depend on the session zone.
+    """
+    stamped = lines.withColumn("logged_at", A.logged_at(F.col("line"))).filter(F.col("logged_at").isNotNull())
+    return stamped.withColumn("event_time", F.timestamp_seconds(F.timestamp_diff("SECOND", F.expr(EPOCH), F.col("logged_at"))))
+
+
+def _utc_minute(event_time) -> Column:
+    """A whole minute of event time on the UTC wall clock."""
+    return F.timestamp_add("MINUTE", F.floor(F.unix_seconds(event_time) / 60).cast("int"), F.expr(EPOCH))
 
 
 def hits_per_window(lines: DataFrame, minutes: int = 10, lateness: str = "4 days") -> DataFrame:
     stamped = _stamped(lines).withWatermark("event_time", lateness)
     per_window = stamped.groupBy(F.window("event_time", f"{minutes} minutes")).agg(F.count(F.lit(1)).alias("hits"))
     return per_window.select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        _utc_minute(F.col("window.start")).alias("window_start"),
+        _utc_minute(F.col("window.end")).alias("window_end"),
         "hits",
     )
 
@@ -139,6 +149,57 @@ def run_late_arrivals(spark, source: str, sink: str, checkpoint: str, files_per_
     return latest_rows(spark, sink, ["arrival_hour"], ["lines", "late_lines"])
 
 
+# ------------------------------------------------------------ error alerts
+
+
+def errors_per_site_hour(lines: DataFrame, manifest: DataFrame, hosts: DataFrame, lateness: str = "4 days") -> DataFrame:
+    """(site, hour, lines, server_errors) over lines with a logged instant and a status."""
+    sites = manifest.join(hosts, "host_id").select("log_file", "site")
+    status = A.status_of(A.tail_tokens(A.tail(A.pieces(F.col("line")))))
+    stamped = _stamped(lines).withWatermark("event_time", lateness).select("log_file", "event_time", status.alias("status"))
+    known = stamped.filter(F.col("status").isNotNull()).join(sites, "log_file", "left")
+    per_hour = known.groupBy("site", F.window("event_time", "1 hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status").rlike(r"^5[0-9]{2}\z")).alias("server_errors")
+    )
+    return per_hour.select("site", _utc_minute(F.col("window.start")).alias("hour"), "lines", "server_errors")
+
+
+def alerts_sink(path: str, min_lines: int, min_share: float) -> Callable[[DataFrame, int], None]:
+    """Write the alerts current after each batch: those of the hours that changed, if they
+    still hold, and the earlier ones of all other hours. Replaying a batch gives the same."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, changed = batch.sparkSession, batch.persist()
+        alerts = changed.filter(
+            (F.col("lines") >= min_lines) & (F.col("server_errors") >= F.lit(min_share) * F.col("lines"))
+        )
+        previous = last_complete_batch(spark, path, before=batch_id)
+        if previous is not None:
+            now = changed.select(F.col("site").alias("_site"), F.col("hour").alias("_hour"))
+            same = F.col("site").eqNullSafe(F.col("_site")) & (F.col("hour") == F.col("_hour"))
+            earlier = spark.read.schema(batch.schema).parquet(previous)
+            alerts = alerts.unionByName(earlier.join(now, same, "left_anti"))
+        alerts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        changed.unpersist()
+
+    return write
+
+
+def run_error_alerts(
+    spark, source: str, sink: str, checkpoint: str, manifest: DataFrame, hosts: DataFrame,
+    min_lines: int = 20, min_share: float = 0.05, files_per_batch: int = 1,
+) -> DataFrame:
+    """Sites and hours with at least ``min_lines`` lines, ``min_share`` of them server errors."""
+    counts = errors_per_site_hour(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch), manifest, hosts)
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(alerts_sink(sink, min_lines, min_share))
+    )
+    run_until_caught_up(writer)
+    return spark.read.schema(counts.schema).parquet(last_complete_batch(spark, sink))
+
+
 # ------------------------------------------------------------ top three
 
 
@@ -246,18 +307,12 @@ def session_runs(lines: DataFrame, gap_minutes: int = 30, lateness: str = "4 day
     """
     events = (
         _stamped(lines)
-        .select(A.client(F.col("line")).alias("client"), "event_time")
+        .select(A.client(F.col("line")).alias("client"), "event_time", "logged_at")
         .filter(F.col("client").isNotNull())
         .withWatermark("event_time", lateness)
     )
-    runs = events.groupBy("client", F.window("event_time", f"{gap_minutes} minutes")).agg(*run_columns("event_time"))
-    return runs.select(
-        "client",
-        F.col("window.start").cast("timestamp_ntz").alias("bucket"),
-        F.col("local_start").cast("timestamp_ntz").alias("local_start"),
-        F.col("local_end").cast("timestamp_ntz").alias("local_end"),
-        "n",
-    )
+    runs = events.groupBy("client", F.window("event_time", f"{gap_minutes} minutes")).agg(*run_columns("logged_at"))
+    return runs.select("client", _utc_minute(F.col("window.start")).alias("bucket"), "local_start", "local_end", "n")
 
 
 def run_client_sessions(

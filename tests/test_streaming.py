@@ -102,3 +102,34 @@ def test_arrival_hours_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [(datetime(2020, 12, 19, 9), 1, 0), (datetime(2020, 12, 20, 10), 1, 1)]
+
+
+def test_windows_do_not_depend_on_the_session_zone(spark):
+    lines = spark.createDataFrame([_delivered(1, "2020-12-20 10:15:00")], J.ACCESS_LINES_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = [r.window_start for r in J.hits_per_window(lines, minutes=60).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [datetime(2020, 12, 19, 9)]
+
+
+def test_alerts_are_raised_kept_and_withdrawn(spark, scratch):
+    """Log lines made up for the test: errors first, then late good lines of one site."""
+    manifest = spark.createDataFrame([("a", 1), ("b", 2)], "log_file string, host_id bigint")
+    hosts = spark.createDataFrame([(1, "par"), (2, "osl")], "host_id bigint, site string")
+
+    def rows(log_file, status, n):
+        line = f'c - - [19/Dec/2020:10:30:00 +0000] "GET / HTTP/1.1" {status} 1'
+        return [(log_file, i, line, datetime(2020, 12, 19, 11)) for i in range(n)]
+
+    def run(batch):
+        spark.createDataFrame(batch, J.ACCESS_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        got = J.run_error_alerts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", manifest, hosts)
+        return sorted((r.site or "", r.lines, r.server_errors) for r in got.collect())
+
+    first = rows("a", 503, 2) + rows("a", 200, 18) + rows("b", 500, 20) + rows("unlisted", 500, 19)
+    assert run(first) == [("osl", 20, 20), ("par", 20, 2)]
+    assert run(rows("a", 200, 30) + rows("unlisted", 500, 1)) == [("", 20, 20), ("osl", 20, 20)]
+    assert run(rows("b", 200, 400)) == [("", 20, 20)]
+    assert run(rows("unlisted", 200, 400)) == []
