@@ -1,7 +1,8 @@
 """Command-line batch jobs: ``python -m loglex <job> <input> <output> [options]``.
 
 Each job reads every text file under ``input`` as lines and writes a
-tab-separated report folder at ``output``; an existing output path is refused.
+tab-separated report folder at ``output`` (the suite: one folder for each of its
+eleven reports, from one reading of the log); an existing output path is refused.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ JOBS = {
     "day-bytes": (RJ.day_bytes_job, [("day", str)]),
     "top-clients-by-hits": (RJ.top_clients_by_hits_job, [("k", int)]),
     "top-clients-by-bytes": (RJ.top_clients_by_bytes_job, [("k", int)]),
+    "log-report-suite": (RJ.log_report_suite_job, [("client", str)]),
 }
 
 

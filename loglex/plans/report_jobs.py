@@ -361,9 +361,9 @@ def log_report_suite(spark: SparkSession, tables_dir: str, client: str = "203.0.
     )
 
 
-def log_report_suite_job(spark: SparkSession, input_path: str, output_root: str, work_path: str, client: str = "203.0.113.7") -> None:
+def log_report_suite_job(spark: SparkSession, input_path: str, output_root: str, client: str = "203.0.113.7") -> None:
     """Batch entry point: raw log text under ``input_path``, reports under ``output_root``."""
-    run_report_suite(spark, read_lines(spark, input_path), output_root, work_path, client)
+    run_report_suite(spark, read_lines(spark, input_path), output_root, scratch_path(spark, "parsed-log"), client)
 
 
 # ---------------------------------------------------------------------------------

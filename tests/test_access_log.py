@@ -158,3 +158,21 @@ def test_referer_hosts(spark):
     assert sum(got.values()) == hits
     assert got.pop((None, None)) == hits - 4
     assert got == {("https", "www.site.org"): 2, ("android-app", "com.x"): 1, ("http", "a.b"): 1}
+
+
+def test_suite_command_goes_from_text_files_to_report_files(spark, scratch):
+    from loglex.__main__ import JOBS
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/access.log", "w") as out:  # made up for this test
+        out.write('10.0.0.1 - - [19/Dec/2020:10:00:00 +0000] "GET /a HTTP/1.1" 404 7\n' * 2)
+        out.write('10.0.0.2 - - [20/Dec/2020:10:00:00 +0000] "POST /b HTTP/1.1" 200 9\n')
+    job, options = JOBS["log-report-suite"]
+    job(spark, f"{scratch}/in", f"{scratch}/out", **{options[0][0]: "10.0.0.2"})
+
+    def report(name):
+        return sorted(r.value for r in spark.read.text(f"{scratch}/out/{name}").collect())
+
+    assert report("method_counts_report") == ["GET\t2", "POST\t1"]
+    assert report("client_hits_report") == ["10.0.0.2\t1"]
+    assert report("status_hits_report") == ["404\t2"]
