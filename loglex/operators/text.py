@@ -113,24 +113,20 @@ def sorted_word_report(df: DataFrame, k: int = 100, text_col: str = "line") -> D
 def vocabulary_per_file(df: DataFrame, file_col: str = "corpus_file", text_col: str = "line") -> DataFrame:
     """Per file: lines, blank_lines (no word), words and distinct_words.
 
-    Distinct words are counted over (file, word) pairs hashed on both columns, so a
+    Words are counted over (file, word) pairs hashed on both columns, so a
     file holding a large share of the corpus is still spread over many tasks.
     """
-    n_words = F.size(T.words(F.col(text_col)))
     line_stats = df.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(n_words == 0).alias("blank_lines"),
-        F.sum(n_words).cast("bigint").alias("words"),
+        F.count_if(F.col(text_col).rlike(T.NO_WORD_PATTERN)).alias("blank_lines"),
     )
-    distinct = (
-        words_of(df, text_col, keep=[file_col])
-        .distinct()
+    vocabulary = (
+        word_count_per_file(df, file_col, text_col)
         .groupBy(file_col)
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
-    )
-    return line_stats.join(distinct, file_col, "left").select(
-        file_col, "lines", "blank_lines", "words", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")
+        .agg(F.sum("freq").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
     )
+    totals = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("words", "distinct_words")]
+    return line_stats.join(vocabulary, file_col, "left").select(file_col, "lines", "blank_lines", *totals)
 
 
 def word_length_histogram(df: DataFrame, text_col: str = "line") -> DataFrame:
