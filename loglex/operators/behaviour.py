@@ -64,7 +64,8 @@ def traffic_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = client_features(lines)
+    checkpoint_root(lines.sparkSession)
+    feats = client_features(lines).checkpoint()  # read again by every step of the fit
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)

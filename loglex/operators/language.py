@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.functions import text as T
+from loglex.session import checkpoint_root
 
 HAS_TEXT = r"[^ \t\n\x0B\f\r]"
 
@@ -33,7 +34,8 @@ def train(labelled: DataFrame, label_col: str = "lang", text_col: str = "line")
     delta = log P(ngram | lang) - default(lang), for trigrams seen with the label.
     The per-language totals are one row per label, collected to build the defaults.
     """
-    counts = trigrams_of(labelled, [label_col], text_col).withColumnRenamed(label_col, "lang")
+    checkpoint_root(labelled.sparkSession)
+    counts = trigrams_of(labelled, [label_col], text_col).withColumnRenamed(label_col, "lang").checkpoint()
     vocab = counts.select("ngram").distinct().count()
     totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     defaults = {lang: -math.log(total + vocab) for lang, total in totals.items()}
