@@ -4,7 +4,8 @@ Python's streaming HTML parser feeds a small state: the open containers and the
 line, which ends wherever a block element begins or ends. Each line's ratio is its text
 length over its tags. The ratios are smoothed along the page with a Gaussian, and lines
 above a threshold from their spread form the content clusters. The main region is the
-innermost container around these clusters, or the article that it belongs to. All lines
+innermost container around all of these clusters; on pages that mark their articles, only
+clusters in articles count. All lines
 of the region are kept, except those in parts that serve the site rather than the text:
 navigation, footers, sidebars, notices, adverts, forms and comments.
 """
@@ -43,8 +44,10 @@ SERVICE_WORDS = frozenset(
 )
 #: Standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
-#: A container holds the content if it has this share of the text in the clusters.
-REGION_SHARE = 0.8
+#: Elements that can be the main region. Paragraphs, headings and lists are parts of one.
+CONTAINERS = frozenset(["", *"article body div html main section td".split()])  # "" is the page itself
+#: The articles of a page hold its content if they have this share of the text in the clusters.
+ARTICLE_SHARE = 0.8
 
 
 @dataclass
@@ -183,14 +186,12 @@ def main_text(html: str) -> str:
         return ""
 
     chosen = content_lines(np.array([len(x.text) / x.tags for x in lines]))
-    inside: Counter[int] = Counter()
-    elements = {}
-    for line, is_content in zip(lines, chosen, strict=True):
-        for depth, e in enumerate(reversed(list(ancestors(line.element)))):
-            elements[id(e)] = depth, e
-            inside[id(e)] += len(line.text) * bool(is_content)
-    most = inside[id(parser.root)]
-    _, region = max((x for k, x in elements.items() if inside[k] >= REGION_SHARE * most), key=lambda x: x[0])
+    content = [x for x, is_content in zip(lines, chosen, strict=True) if is_content]
+    in_articles = [x for x in content if any(e.tag in ("article", "main") for e in ancestors(x.element))]
+    if sum(len(x.text) for x in in_articles) >= ARTICLE_SHARE * sum(len(x.text) for x in content):
+        content = in_articles
+    around = Counter(id(e) for x in content for e in ancestors(x.element))
+    region = next(e for e in ancestors(content[0].element) if around[id(e)] == len(content) and e.tag in CONTAINERS)
     region = next((e for e in ancestors(region) if e.tag in ("article", "main")), region)
     return " ".join(
         x.text
