@@ -24,15 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
 #: Elements without any text to read.
-SILENT = frozenset("head script style noscript template svg math iframe object canvas audio video select button textarea".split())
+SILENT = frozenset("head title script style noscript template svg math iframe object canvas audio video select button textarea".split())
+#: Elements that can stand in the head. Any other ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("head title base basefont bgsound link meta noframes noscript script style template".split())
 #: Elements that serve the site.
 SERVICE = frozenset("nav footer aside form dialog menu".split())
 #: Elements that start and end lines.
 BLOCKS = SERVICE | frozenset(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup "
-    "hr html legend li main ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
+    "hr html legend li main ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes if it is still open in the same container.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Words in class, id and role that mark a part as serving the site.
@@ -92,6 +94,8 @@ class LineParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.line.tags += 1
+        if self.silent[:1] == ["head"] and (tag == "body" or len(self.silent) == 1 and tag not in HEAD_PARTS):
+            self.silent = []
         if self.silent:
             if tag not in VOID:
                 self.silent.append(tag)
@@ -131,6 +135,8 @@ class LineParser(HTMLParser):
             self.top = element.parent
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.line.parts.append(data)
             if self.links:
