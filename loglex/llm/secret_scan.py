@@ -1,8 +1,8 @@
 """Secrets in texts, also under layers of URL, Unicode, base64 and compressed encoding.
 
 A text is the first layer. A worklist decodes each layer in every way that changes it and
-scans what comes out, until no new layer appears; a layer that was seen before is not
-opened again. Every layer remembers where its parts stood in the text, so a secret found
+scans what comes out, until no new layer appears; a layer that was seen before at the
+same place of the text is not opened again. Every layer remembers where its parts stood in the text, so a secret found
 under several encodings is reported by its place in the original.
 """
 
@@ -159,7 +159,7 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
     Each is (kind, start, end, is_open): is_open if it stands in the text itself.
     """
     found = {(kind, start, end): True for kind, start, end in scan(text)}
-    seen, work, cuts = {text}, [Layer(text, [0], [(0, len(text))])] if text else [], 0
+    seen, work, cuts = {(text, 0, len(text))}, [Layer(text, [0], [(0, len(text))])] if text else [], 0
     while work:
         layer = work.pop()
         if "%" in layer.text:
@@ -170,9 +170,9 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
             more.append((_replaced(layer, _ESCAPE, _escaped), False))
         more.extend(_blobs(layer))
         for inner, was_cut in more:
-            if inner is None or inner.text in seen:
+            if inner is None or (key := (inner.text, *inner.place(0, len(inner.text)))) in seen:
                 continue
-            seen.add(inner.text)
+            seen.add(key)
             cuts += was_cut
             work.append(inner)
             for kind, start, end in scan(inner.text):
