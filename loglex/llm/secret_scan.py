@@ -11,7 +11,10 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
+import hashlib
 import re
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -29,12 +32,17 @@ KINDS = (
 )
 #: Every assignment holds one of these in lower case; looking for them first is cheap.
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
-#: A compressed layer larger than this is scanned up to here and counted as cut.
-MAX_INFLATED = 1 << 26
+#: Compressed data is inflated and scanned in pieces of this many bytes.
+PIECE = 1 << 24
+#: Pieces overlap by this many characters, and further back to where an encoded run begins.
+OVERLAP = 1 << 16
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+_ENCODED = string.ascii_letters + string.digits + "+/_-=%\\{}&#;\r\n"
 
 
 @dataclass
@@ -117,40 +125,121 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(out), starts, sources)
 
 
-def _inflated(data: bytes) -> tuple[bytes, bool]:
-    """Decompressed gzip, zlib or bzip2 data, and whether it was cut; other data as it is."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            opened = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            out = opened.decompress(data, MAX_INFLATED)
-            return out, bool(opened.unconsumed_tail)
-        if data[:3] == b"BZh":
-            opened = bz2.BZ2Decompressor()
-            out = opened.decompress(data, MAX_INFLATED)
-            return out, not opened.eof
-    except (zlib.error, OSError, EOFError):
-        pass
-    return data, False
-
-
-def _blobs(layer: Layer) -> Iterator[tuple[Layer, bool]]:
-    """A layer for each base64 run that holds text, compressed or not."""
-    for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").translate({45: 43, 95: 47})
+def _opener(data: bytes):
+    """A decompressor for gzip, zlib or bzip2 data; None for other data."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        return zlib.decompressobj(zlib.MAX_WBITS | 32)
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
+
+
+def _members(data: bytes, parts: Iterator[bytes], broken: list[bool]) -> Iterator[bytes]:
+    """The content of all joined members of compressed data, and what follows them.
+
+    ``data`` is the first part. Data that breaks off or is damaged adds to ``broken``.
+    """
+    opener, fresh = _opener(data), True
+    while opener:
+        try:
+            out = opener.decompress(data, PIECE)
+        except (zlib.error, OSError):
+            if not fresh:
+                broken.append(True)
+                return
+            break  # it only looked compressed
+        if out:
+            fresh = False
+            yield out
+        if opener.eof:
+            data = opener.unused_data.lstrip(b"\0") or next(parts, b"")
+            opener, fresh = _opener(data), True
+            continue
+        data = getattr(opener, "unconsumed_tail", b"")
+        if not out and not data and not (data := next(parts, b"")):
+            broken.append(not fresh)
+            return
+    if data:
+        yield data
+    yield from parts
+
+
+def _inflated(parts: Iterator[bytes], broken: list[bool], outer: tuple[bytes, ...] = ()) -> Iterator[bytes]:
+    """The parts with all compression opened, also where data was compressed several times."""
+    data = next(parts, b"")
+    if data in outer or not _opener(data):  # an archive that holds itself, or no archive
+        yield data
+        yield from parts
+    else:
+        yield from _inflated(_members(data, parts, broken), broken, (*outer, data))
+
+
+def _pieces(parts: Iterator[bytes], broken: list[bool]) -> Iterator[str]:
+    """The parts as overlapping texts. Bytes that are no text stay as replacement characters."""
+    decoder, kept = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for part in parts:
+        text = kept + decoder.decode(part)
+        yield text
+        kept = text[len(text[:-OVERLAP].rstrip(_ENCODED)) :]
+        if len(kept) > PIECE:  # an encoded run that memory may not hold
+            broken.append(True)
+            kept = kept[-OVERLAP:]
+    if rest := decoder.decode(b"", True):
+        yield kept + rest
+
+
+def _runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of the base64 runs, and of those wrapped into several lines.
+
+    All lines of a wrapped run but the last have one length. What stands before the run in
+    its first line can make that line shorter, so a shorter line before it is tried as well.
+    """
+    for m in _BASE64.finditer(text):
+        yield m.start(), m.end(), m[0]
+    for m in _WRAPPED.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, m.start(), m.end())]
+        widths = [end - start for start, end in lines]
+        k = 0
+        while k < len(lines):
+            last = k
+            while last + 1 < len(lines) and widths[last] == widths[k] >= widths[last + 1]:
+                last += 1
+            for first in (k, k - 1) if k and widths[k - 1] < widths[k] else (k,):
+                if first < last:
+                    yield lines[first][0], lines[last][1], "".join(text[a:b] for a, b in lines[first : last + 1])
+            k = last if last > k and widths[last] < widths[k] and last + 1 < len(lines) else last + 1
+
+
+def _blobs(layer: Layer, broken: dict[tuple[int, int], bool]) -> Iterator[Layer]:
+    """A layer for each piece of what the base64 runs hold, compressed or not.
+
+    ``broken`` tells by start and end in the original which compressed runs were not read to their end.
+    """
+    for start, end, run in _runs(layer.text):
+        run = run.rstrip("=").translate({45: 43, 95: 47})
+        run = run[: len(run) - (len(run) % 4 == 1)]  # no byte ends after one character
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-            opened, was_cut = {data}, False
-            while True:
-                data, cut = _inflated(data)
-                was_cut |= cut
-                if data in opened:  # no longer compressed, or an archive that holds itself
-                    break
-                opened.add(data)
-            text = data.decode("utf-8", "ignore" if was_cut else "strict")
-        except (binascii.Error, UnicodeDecodeError):
+        except binascii.Error:
             continue
-        if text and sum(c.isprintable() or c.isspace() for c in text[:200]) >= 0.9 * len(text[:200]):
-            yield Layer(text, [0], [layer.place(m.start(), m.end())]), was_cut
+        place, breaks = layer.place(start, end), []
+        for text in _pieces(_inflated(iter([data]), breaks), breaks):
+            if text:
+                yield Layer(text, [0], [place])
+        if _opener(data):
+            broken[place] = any(breaks)
+
+
+def _decoded(layer: Layer, broken: dict[tuple[int, int], bool]) -> Iterator[Layer]:
+    """The layers right under a layer."""
+    if "%" in layer.text and (inner := _replaced(layer, _PERCENT, lambda m: _percent_run(m[0]))):
+        yield inner
+    if ("\\" in layer.text or "&#" in layer.text) and (inner := _replaced(layer, _ESCAPE, _escaped)):
+        yield inner
+    yield from _blobs(layer, broken)
+
+
+def _key(layer: Layer) -> tuple[bytes, int, int]:
+    """What tells a layer from others: a digest of its text, and its place in the original."""
+    return hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), *layer.place(0, len(layer.text))
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
@@ -158,25 +247,22 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int, bool]], int]:
 
     Each is (kind, start, end, is_open): is_open if it stands in the text itself.
     """
+    if not text:
+        return [], 0
     found = {(kind, start, end): True for kind, start, end in scan(text)}
-    seen, work, cuts = {(text, 0, len(text))}, [Layer(text, [0], [(0, len(text))])] if text else [], 0
+    whole, broken = Layer(text, [0], [(0, len(text))]), {}
+    seen, work = {_key(whole)}, [_decoded(whole, broken)]
     while work:
-        layer = work.pop()
-        if "%" in layer.text:
-            more = [(_replaced(layer, _PERCENT, lambda m: _percent_run(m[0])), False)]
-        else:
-            more = []
-        if "\\" in layer.text or "&#" in layer.text:
-            more.append((_replaced(layer, _ESCAPE, _escaped), False))
-        more.extend(_blobs(layer))
-        for inner, was_cut in more:
-            if inner is None or (key := (inner.text, *inner.place(0, len(inner.text)))) in seen:
-                continue
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (key := _key(layer)) not in seen:
             seen.add(key)
-            cuts += was_cut
-            work.append(inner)
-            for kind, start, end in scan(inner.text):
-                found.setdefault((kind, *inner.place(start, end)), False)
+            for kind, start, end in scan(layer.text):
+                found.setdefault((kind, *layer.place(start, end)), False)
+            work.append(_decoded(layer, broken))
+    ends = {(start, end) for (start, end), is_broken in broken.items() if not is_broken}
+    cuts = sum(is_broken and not any(a <= start and end <= b for a, b in ends) for (start, end), is_broken in broken.items())
     order = {kind: k for k, (kind, *_) in enumerate(KINDS)}
     return sorted(((*k, v) for k, v in found.items()), key=lambda x: (x[1], order[x[0]], x[2])), cuts
 
@@ -186,8 +272,9 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     ``secrets`` is an array of (kind, start, end, is_open) by start, in code points with
     the end exclusive; is_open tells secrets of the text itself from those that decoding
-    brought out. ``cut_layers`` counts compressed layers above ``MAX_INFLATED`` bytes,
-    which are scanned only up to there. Null and empty texts have none.
+    brought out. Compressed data is scanned to its end, whatever its size. ``cut_layers``
+    counts compressed layers that break off or are damaged, which are scanned up to there,
+    and those with an encoded run above ``PIECE`` characters. Null and empty texts have none.
     """
 
     @pandas_udf("secrets array<struct<kind:string,start:int,end:int,is_open:boolean>>, cut_layers int")
