@@ -119,7 +119,7 @@ def test_lines_of_many_sites_go_but_copies_stay_whole(spark):
     rows += [(50 + k, f"Two sites only have\nthis line of theirs {k}", f"site{k % 2}", 1) for k in range(12)]
     got = {r.doc_id: r for r in drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string, n_removed int")).collect()}
     assert len(got) == len(rows)
-    assert all((got[k].text, got[k].n_removed) == (f"{prose[k]}\nYes", 1) for k in range(12))
+    assert all((got[k].text, got[k].n_removed) == (prose[k], 2) for k in range(12))
     assert all(got[k].text == t and got[k].n_removed == 0 for k, t, _, _ in rows if k >= 20 and k != 42)
     assert got[42].text == "A text of no site, longer than its footer" and got[20].n_spread == 1
     assert (got[40].n_lines, got[41].n_lines, got[0].n_lines) == (0, 1, 4)
@@ -129,3 +129,12 @@ def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(f"{n} sites have this line\nown {n} {k} text that is a good deal longer than it", f"s{k}", n * 100 + k) for n in range(5, 12) for k in range(n)]
     got = drop_spread_lines(spark.createDataFrame(rows, "text string, source string, doc_id long"), min_sites=8)
     assert {r.doc_id // 100 for r in got.where("n_removed > 0").collect()} == {8, 9, 10, 11}
+
+
+def test_boilerplate_goes_from_short_texts_that_are_no_copies(spark):
+    rng = random.Random(6)
+    footer, page = sentence(rng, 20), "\n".join(sentence(rng, 20) for _ in range(10))
+    rows = [(k, f"own{k} {sentence(rng, 5 + k)}\n{footer}", f"site{k}") for k in range(9)]
+    rows += [(20 + k, f"{page}\nedit{k}", f"site{k}") for k in range(9)]
+    got = {r.doc_id: r.text for r in drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: t.split("\n")[0] if i < 20 else t for i, t, _ in rows}
