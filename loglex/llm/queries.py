@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglex.llm.context_tree import score_texts
 from loglex.llm.decontamination import benchmark_hits
 from loglex.llm.exact_copies import exact_copies
 from loglex.llm.html_text import extract_main_text
@@ -13,11 +14,15 @@ from loglex.llm.license_scan import scan_licenses
 from loglex.llm.line_spread import drop_spread_lines
 from loglex.llm.mixing import mix_sources, word_count
 from loglex.llm.near_duplicates import near_duplicates
+from loglex.llm.phrases import collocations
 from loglex.llm.secret_scan import scan_secrets
+from loglex.llm.spelling import spelling_variants
 from loglex.llm.url_rules import judge_urls
 
 #: One document in this many is held out of language training.
 HOLD_OUT = 3
+#: One document in this many is held out of the language models that score texts.
+SCORE_HOLD_OUT = 7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +110,19 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of exact copies of each document, white space aside."""
     return exact_copies(table(spark, folder, "documents")).drop("bucket")
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of the documents with the more frequent word that each is probably a variant of."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under language models learned from those not held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % SCORE_HOLD_OUT == 2
+    return score_texts(table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return collocations(table(spark, folder, "documents"))
