@@ -33,7 +33,7 @@ FILTER_BITS = 1 << 26
 SAMPLE = 1 / 8
 CAUTION = 1 / 4
 #: Words are counted in blocks of about this many before they leave a task.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 19
 UNLABELLED = "und"
 
 SPACE = b"\t\n\v\f\r "
