@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from loglex.llm import line_spread
 from loglex.llm.exact_copies import directory, exact_copies
 from loglex.llm.line_spread import drop_spread_lines
 from loglex.llm.near_duplicates import connected, near_duplicates, rare_shingle_pairs, similar_pairs
@@ -138,3 +139,29 @@ def test_boilerplate_goes_from_short_texts_that_are_no_copies(spark):
     rows += [(20 + k, f"{page}\nedit{k}", f"site{k}") for k in range(9)]
     got = {r.doc_id: r.text for r in drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got == {i: t.split("\n")[0] if i < 20 else t for i, t, _ in rows}
+
+
+def test_lines_without_letters_or_digits_stay(spark):
+    rows = [(k, f"int f{k}() {{\n  return {k} * {k};\n}}\nAll rights reserved", f"site{k}") for k in range(9)]
+    got = {r.doc_id: r.text for r in drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: t.removesuffix("\nAll rights reserved") for i, t, _ in rows}
+
+
+def test_a_large_family_of_pages_makes_few_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    page = [sentence(rng, 8) for _ in range(60)]
+    rows = []
+    for k in range(400):  # any two of them are just under 80 % alike
+        lines = list(page)
+        for at in rng.sample(range(60), 6):
+            lines[at] = f"edit{k} {sentence(rng, 7)}"
+        rows.append((k, "\n".join(lines), f"site{k % 20}"))
+    compared = []
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, sets, percent)
+
+    monkeypatch.setattr(line_spread, "similar_pairs", counted)
+    assert drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 400
+    assert sum(compared) <= 400 * 2 * line_spread.HUBS
