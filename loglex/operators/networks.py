@@ -21,21 +21,29 @@ def _groups(text: Column) -> Column:
     return F.filter(F.split(text, ":", -1), lambda x: (text != "") | (x != ""))
 
 
-def ipv6_groups(client: Column) -> Column:
-    """The eight groups of an IPv6 address, four lower-case digits each; NULL for other texts.
+def with_ipv6_groups(clients: DataFrame) -> DataFrame:
+    """``clients`` with the eight groups of their IPv6 address as ``groups``, four lower-case
+    digits each; NULL for other texts.
 
     Reads every usual spelling: left-out zeros, one ``::`` for one or more groups of zeros, and
     an IPv4 address in place of the last two groups.
     """
-    octets = F.split(F.regexp_extract(client, rf"({IPV4})\z", 1), r"\.")
-    pair = [F.format_string("%x", F.get(octets, F.lit(k)).try_cast("int") * 256 + F.get(octets, F.lit(k + 1)).try_cast("int")) for k in (0, 2)]
-    text = F.when(client.rlike(rf":{IPV4}\z"), F.concat(F.regexp_replace(client, rf"{IPV4}\z", ""), pair[0], F.lit(":"), pair[1])).otherwise(client)
-    ends = F.split(text, "::", -1)
-    left, right = _groups(F.get(ends, F.lit(0))), _groups(F.coalesce(F.get(ends, F.lit(1)), F.lit("")))
-    zeros = F.when(F.size(ends) == 2, 8 - F.size(left) - F.size(right)).otherwise(0)
-    groups = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(zeros, F.lit(0))), right)
-    valid = (F.size(groups) == 8) & ((F.size(ends) == 1) | ((F.size(ends) == 2) & (zeros > 0))) & F.forall(groups, lambda x: x.rlike(r"^[0-9A-Fa-f]{1,4}\z"))
-    return F.when(valid, F.transform(groups, lambda x: F.lower(F.lpad(x, 4, "0"))))
+    client, ends, groups = F.col("client"), F.col("_ends"), F.col("groups")
+    octet = [F.get("_octets", F.lit(k)).try_cast("int") for k in range(4)]
+    last = F.format_string("%x:%x", octet[0] * 256 + octet[1], octet[2] * 256 + octet[3])
+    text = F.when(client.rlike(rf":{IPV4}\z"), F.concat(F.regexp_replace(client, rf"{IPV4}\z", ""), last)).otherwise(client)
+    zeros = F.when(F.size(ends) == 2, 8 - F.size("_left") - F.size("_right")).otherwise(0)
+    valid = (F.size(groups) == 8) & (F.size(ends) <= 2) & ((F.size(ends) == 1) | (F.col("_zeros") > 0)) & F.forall(groups, lambda x: x.rlike(r"^[0-9A-Fa-f]{1,4}\z"))
+    return (
+        clients.withColumn("_octets", F.split(F.regexp_extract(client, rf"({IPV4})\z", 1), r"\."))
+        .withColumn("_ends", F.split(text, "::", -1))
+        .withColumn("_left", _groups(F.get(ends, F.lit(0))))
+        .withColumn("_right", _groups(F.coalesce(F.get(ends, F.lit(1)), F.lit(""))))
+        .withColumn("_zeros", zeros)
+        .withColumn("groups", F.concat("_left", F.array_repeat(F.lit("0"), F.greatest("_zeros", F.lit(0))), "_right"))
+        .withColumn("groups", F.when(valid, F.transform(groups, lambda x: F.lower(F.lpad(x, 4, "0")))))
+        .drop("_octets", "_ends", "_left", "_right", "_zeros")
+    )
 
 
 def busy_networks(lines: DataFrame, percent: int = 1) -> DataFrame:
@@ -47,8 +55,8 @@ def busy_networks(lines: DataFrame, percent: int = 1) -> DataFrame:
     """
     clients = count_by(lines.select(A.client(F.col("line")).alias("client")).where("client IS NOT NULL"), ["client"])
     is_v4 = F.col("client").rlike(rf"^{IPV4}\z")
-    parts = F.when(is_v4, F.split("client", r"\.")).otherwise(F.when(F.col("client").contains(":"), ipv6_groups(F.col("client"))))
-    addresses = clients.select(F.when(is_v4, 4).otherwise(6).alias("family"), parts.alias("parts"), "hits", F.col("hits").alias("own_hits"))
+    parts = F.when(is_v4, F.split("client", r"\.")).otherwise(F.col("groups"))
+    addresses = with_ipv6_groups(clients).select(F.when(is_v4, 4).otherwise(6).alias("family"), parts.alias("parts"), "hits", F.col("hits").alias("own_hits"))
     level = stored(addresses, "client-addresses").where("parts IS NOT NULL")
     total = level.agg(F.sum("hits")).first()[0] or 0
     found = []
