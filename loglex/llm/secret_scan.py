@@ -9,7 +9,6 @@ under several encodings is reported by its place in the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import codecs
 import hashlib
@@ -19,6 +18,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,11 +36,16 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 PIECE = 1 << 24
 #: Pieces overlap by this many characters, and further back to where an encoded run begins.
 OVERLAP = 1 << 16
+#: Compressed data that holds compressed data is opened this often where each layer exceeds a piece.
+LARGE_LAYERS = 100
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+#: Base64 of the first bytes of gzip, bzip2 and zlib data, after a character that also separates the parts of a path.
+_PACKED_START = re.compile(r"(?<=[+/])(?:H4sI|Qlpo|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r])")
+_UTF16 = re.compile(r"(?:[\x01-\x7F]\0){8,}|(?:\0[\x01-\x7F]){8,}")
 _LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 _ENCODED = string.ascii_letters + string.digits + "+/_-=%\\{}&#;\r\n"
 
@@ -162,14 +167,30 @@ def _members(data: bytes, parts: Iterator[bytes], broken: list[bool]) -> Iterato
     yield from parts
 
 
-def _inflated(parts: Iterator[bytes], broken: list[bool], outer: tuple[bytes, ...] = ()) -> Iterator[bytes]:
-    """The parts with all compression opened, also where data was compressed several times."""
-    data = next(parts, b"")
-    if data in outer or not _opener(data):  # an archive that holds itself, or no archive
-        yield data
-        yield from parts
-    else:
-        yield from _inflated(_members(data, parts, broken), broken, (*outer, data))
+def _first_piece(parts: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    """The parts joined up to the size of a piece, and what follows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= PIECE:
+            return b"".join(held), parts
+    return b"".join(held), iter(())
+
+
+def _inflated(data: bytes, broken: list[bool]) -> Iterator[bytes]:
+    """The data in parts with all compression opened, also where it was compressed several times."""
+    parts, outer, large = iter(()), set(), 0
+    while _opener(data) and (key := hashlib.blake2b(data).digest()) not in outer:  # an archive can hold itself
+        outer.add(key)
+        rest = next(parts, None)
+        large += rest is not None
+        if large > LARGE_LAYERS:
+            broken.append(True)
+            return
+        data, parts = _first_piece(_members(data, iter(()) if rest is None else chain([rest], parts), broken))
+    yield data
+    yield from parts
 
 
 def _pieces(parts: Iterator[bytes], broken: list[bool]) -> Iterator[str]:
@@ -211,21 +232,21 @@ def _runs(text: str) -> Iterator[tuple[int, int, str]]:
 def _blobs(layer: Layer, broken: dict[tuple[int, int], bool]) -> Iterator[Layer]:
     """A layer for each piece of what the base64 runs hold, compressed or not.
 
+    Letters or a path may stand right before the encoded part, so each run is decoded from
+    its first four characters on, and from where compressed data seems to begin.
     ``broken`` tells by start and end in the original which compressed runs were not read to their end.
     """
     for start, end, run in _runs(layer.text):
         run = run.rstrip("=").translate({45: 43, 95: 47})
-        run = run[: len(run) - (len(run) % 4 == 1)]  # no byte ends after one character
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        place, breaks = layer.place(start, end), []
-        for text in _pieces(_inflated(iter([data]), breaks), breaks):
-            if text:
-                yield Layer(text, [0], [place])
-        if _opener(data):
-            broken[place] = any(breaks)
+        for skip in sorted({0, 1, 2, 3, *(m.start() for m in _PACKED_START.finditer(run))}):
+            part = run[skip : len(run) - ((len(run) - skip) % 4 == 1)]  # no byte ends after one character
+            data = base64.b64decode(part + "=" * (-len(part) % 4))
+            place, breaks = layer.place(min(start + skip, end - 1), end), []
+            for text in _pieces(_inflated(data, breaks), breaks):
+                if text:
+                    yield Layer(text, [0], [place])
+            if _opener(data):
+                broken[place] = any(breaks)
 
 
 def _decoded(layer: Layer, broken: dict[tuple[int, int], bool]) -> Iterator[Layer]:
@@ -234,6 +255,8 @@ def _decoded(layer: Layer, broken: dict[tuple[int, int], bool]) -> Iterator[Laye
         yield inner
     if ("\\" in layer.text or "&#" in layer.text) and (inner := _replaced(layer, _ESCAPE, _escaped)):
         yield inner
+    if "\0" in layer.text and (inner := _replaced(layer, _UTF16, lambda m: m[0].replace("\0", ""))):
+        yield inner
     yield from _blobs(layer, broken)
 
 
