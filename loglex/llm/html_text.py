@@ -5,16 +5,16 @@ line, which ends wherever a block element begins or ends. Each line's ratio is i
 length over its tags. The ratios are smoothed along the page with a Gaussian, and lines
 above a threshold from their spread form the content clusters. The main region is the
 innermost container around all of these clusters; on pages that mark their articles, only
-clusters in articles count. All lines
-of the region are kept, except those in parts that serve the site rather than the text:
-navigation, footers, sidebars, notices, adverts, forms and comments.
+clusters in articles count. All lines of the region are kept, except those in parts that
+serve the site rather than the text: navigation, footers, sidebars, notices, adverts, forms
+and comments. On pages that mark no article, list items that are only a link go as well,
+unless they stand in a cluster.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -50,14 +50,22 @@ SMOOTHING = 1.0
 CONTAINERS = frozenset(["", *"article body div html main section td".split()])  # "" is the page itself
 #: The articles of a page hold its content if they have this share of the text in the clusters.
 ARTICLE_SHARE = 0.8
+ARTICLES = ("article", "main")
 
 
 @dataclass
 class Element:
+    """An open or closed container. What it takes over from its parent is stored, not looked up."""
+
     tag: str
     parent: Element | None
-    service: bool = False  # by its own tag or attributes
-    by_words: bool = False
+    service: bool = False  # it serves the site, or something around it does, by tag or by being hidden
+    by_words: bool = False  # only its own class, id or role says so
+    in_article: bool = False
+    dropped: bool = False
+    in_region: bool = False
+    held: int = 0  # characters of text inside
+    clustered: int = 0  # content lines inside
 
 
 @dataclass
@@ -81,9 +89,12 @@ class LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.top = Element("", None)
+        self.elements = [self.root]  # parents stand before their children
+        self.open: Counter[str] = Counter()
         self.lines: list[Line] = []
         self.line = _Open()
         self.silent: list[str] = []
+        self.silenced: Counter[str] = Counter()
         self.links = 0
 
     def end_line(self) -> None:
@@ -94,14 +105,12 @@ class LineParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.line.tags += 1
-        if self.silent[:1] == ["head"] and (tag == "body" or len(self.silent) == 1 and tag not in HEAD_PARTS):
-            self.silent = []
-        if self.silent:
+        if self.silent and self.silent[0] == "head" and (tag == "body" or len(self.silent) == 1 and tag not in HEAD_PARTS):
+            self.end_head()
+        if self.silent or tag in SILENT:
             if tag not in VOID:
                 self.silent.append(tag)
-            return
-        if tag in SILENT:
-            self.silent.append(tag)
+                self.silenced[tag] += 1
             return
         marks = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "style", "aria-hidden")}
         words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(marks.get(k, "") for k in ("class", "id", "role"))).lower())
@@ -112,54 +121,65 @@ class LineParser(HTMLParser):
             self.end_implied(CLOSES.get(tag, {"p"}))
         if tag == "a":
             self.links += 1
-        page_header = tag == "header" and not self.within("article", "main")
         if tag not in VOID and (tag in BLOCKS or by_words or hidden):
-            self.top = Element(tag, self.top, tag in SERVICE or page_header or bool(hidden) or by_words, by_words and tag not in SERVICE)
+            by_words = by_words and tag not in SERVICE
+            serves = tag in SERVICE or bool(hidden) or tag == "header" and not self.top.in_article
+            self.top = Element(tag, self.top, self.top.service or serves and not by_words, by_words, self.top.in_article or tag in ARTICLES)
+            self.elements.append(self.top)
+            self.open[tag] += 1
 
     def handle_endtag(self, tag):
         self.line.tags += 1
         if self.silent:
-            if tag in self.silent:
-                while self.silent.pop() != tag:
-                    pass
+            while self.silenced[tag]:
+                last = self.silent.pop()
+                self.silenced[last] -= 1
+                if last == tag:
+                    break
             return
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCKS:
             self.end_line()
-        element = self.top
-        while element is not self.root and element.tag != tag:
-            element = element.parent
-        if element is not self.root:
+        if self.open[tag]:
             self.end_line()
-            self.top = element.parent
+            while self.top.tag != tag:
+                self.leave()
+            self.leave()
 
     def handle_data(self, data):
-        if self.silent == ["head"] and data.strip():
-            self.silent = []
+        if len(self.silent) == 1 and self.silent[0] == "head" and data.strip():
+            self.end_head()
         if not self.silent:
             self.line.parts.append(data)
             if self.links:
                 self.line.linked += len(data.strip())
 
-    def within(self, *tags: str) -> bool:
-        element = self.top
-        while element is not self.root:
-            if element.tag in tags:
-                return True
-            element = element.parent
-        return False
+    def end_head(self) -> None:
+        self.silent.clear()
+        self.silenced.clear()
+
+    def leave(self) -> None:
+        self.open[self.top.tag] -= 1
+        self.top = self.top.parent
 
     def end_implied(self, tags: set[str]) -> None:
         """End elements that their follower closes; an outer container stops the search."""
         while self.top.tag in tags:
-            self.top = self.top.parent
+            self.leave()
 
 
-def ancestors(element: Element) -> Iterator[Element]:
-    while element is not None:
-        yield element
-        element = element.parent
+def ended_markup(html: str) -> str:
+    """The page without markup that never ends, which the parser would search for again and again.
+
+    A comment that nothing closes loses its opening, so its text stays. A tag that the page
+    breaks off in goes, as in browsers. Marked sections become comments, as HTML has none.
+    """
+    html = re.sub(r"<!--(?=-?>)", "<!", html).replace("<![", "<! ")
+    closed = max((m.end() for m in re.finditer(r"--\s*>", html)), default=0)
+    html = html[:closed] + html[closed:].replace("<!--", "<!>")
+    broken = re.compile(r"<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
+    return html[: broken.start()] if broken else html
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -174,35 +194,44 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str) -> str:
     """The text of a page's main content, lines joined by one blank; empty if there is none."""
     parser = LineParser()
-    parser.feed(html)
+    parser.feed(ended_markup(html))
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = [x for x in parser.lines if not x.element.service]
 
     # A part that only its class or id marks, but which holds most of the text, is the content.
-    held: Counter[int] = Counter()
-    total = 0
     for line in lines:
-        marked = [e for e in ancestors(line.element) if e.service]
-        if all(e.by_words for e in marked):
-            total += len(line.text)
-            held.update({id(e): len(line.text) for e in marked})
-    lines = [x for x in lines if all(e.by_words and 2 * held[id(e)] > total for e in ancestors(x.element) if e.service)]
+        line.element.held += len(line.text)
+    for e in reversed(parser.elements[1:]):
+        e.parent.held += e.held
+    for e in parser.elements[1:]:
+        e.dropped = e.parent.dropped or e.by_words and 2 * e.held <= parser.root.held
+    lines = [x for x in lines if not x.element.dropped]
     if not lines:
         return ""
 
     chosen = content_lines(np.array([len(x.text) / x.tags for x in lines]))
     content = [x for x, is_content in zip(lines, chosen, strict=True) if is_content]
-    in_articles = [x for x in content if any(e.tag in ("article", "main") for e in ancestors(x.element))]
+    in_articles = [x for x in content if x.element.in_article]
     if sum(len(x.text) for x in in_articles) >= ARTICLE_SHARE * sum(len(x.text) for x in content):
         content = in_articles
-    around = Counter(id(e) for x in content for e in ancestors(x.element))
-    region = next(e for e in ancestors(content[0].element) if around[id(e)] == len(content) and e.tag in CONTAINERS)
-    region = next((e for e in ancestors(region) if e.tag in ("article", "main")), region)
+
+    for line in content:
+        line.element.clustered += 1
+    for e in reversed(parser.elements[1:]):
+        e.parent.clustered += e.clustered
+    region = content[0].element
+    while region.clustered < len(content) or region.tag not in CONTAINERS:
+        region = region.parent
+    while region.in_article and region.tag not in ARTICLES:
+        region = region.parent
+    region.in_region = True
+    for e in parser.elements[1:]:
+        e.in_region = e.in_region or e.parent.in_region
     return " ".join(
         x.text
         for x, is_content in zip(lines, chosen, strict=True)
-        if any(e is region for e in ancestors(x.element)) and (is_content or x.linked < 0.9 * len(x.text) or x.element.tag != "li")
+        if x.element.in_region and (is_content or region.in_article or x.linked < 0.9 * len(x.text) or x.element.tag != "li")
     )
 
 
