@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ DIMENSIONS = 2048
 UNDETERMINED = "und"
 _PLACE = np.uint64(1 << 21)
 _BLOCK = 512
+#: Tasks keep this many trigrams at most and then begin anew, which changes no result.
+KNOWN_TRIGRAMS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
-@cache
+@lru_cache(1 << 14)
 def letter_vector(letter: int) -> np.ndarray:
     """The vector of a letter (by code point; 0 stands for what separates words)."""
     return np.random.default_rng([23, letter]).choice(np.array([-1, 1], dtype=np.int8), DIMENSIONS)
@@ -70,21 +72,33 @@ def trigram_vectors(grams: np.ndarray) -> np.ndarray:
     return bound
 
 
+def _bundle(counts: dict[int, int]) -> np.ndarray:
+    """The sum of the vectors of counted trigrams."""
+    total = np.zeros(DIMENSIONS, dtype=np.int64)
+    grams, times = np.array(list(counts), dtype=np.uint64), np.array(list(counts.values()), dtype=np.int64)
+    for k in range(0, len(grams), _BLOCK):
+        total += times[k : k + _BLOCK] @ trigram_vectors(grams[k : k + _BLOCK]).astype(np.int64)
+    return total
+
+
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One partial bundle per language and task."""
+    """Partial bundles per language, one for each ``KNOWN_TRIGRAMS`` different trigrams."""
     counts: dict[str, dict[int, int]] = {}
+
+    def bundled(lang: str) -> pa.RecordBatch:
+        bundle = pa.array([_bundle(counts.pop(lang)).tolist()], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array([lang]), bundle], names=["lang", "bundle"])
+
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             of_lang = counts.setdefault(lang, {})
             grams, times = np.unique(trigrams(text), return_counts=True)
             for gram, n in zip(grams.tolist(), times.tolist(), strict=True):
                 of_lang[gram] = of_lang.get(gram, 0) + n
-    for lang, of_lang in counts.items():
-        total = np.zeros(DIMENSIONS, dtype=np.int64)
-        grams, times = np.array(list(of_lang), dtype=np.uint64), np.array(list(of_lang.values()), dtype=np.int64)
-        for k in range(0, len(grams), _BLOCK):
-            total += times[k : k + _BLOCK] @ trigram_vectors(grams[k : k + _BLOCK]).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([total.tolist()], pa.list_(pa.int64()))], names=["lang", "bundle"])
+            if len(of_lang) > KNOWN_TRIGRAMS:
+                yield bundled(lang)
+    for lang in list(counts):
+        yield bundled(lang)
 
 
 def learn_profiles(labelled: DataFrame) -> Profiles:
@@ -119,7 +133,8 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
 
     @pandas_udf("lang_pred string, score double")
     def judge(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, dots = np.zeros(0, dtype=np.uint64), np.zeros((0, len(shared.value.languages)))
+        none = np.zeros(0, dtype=np.uint64), np.zeros((0, len(shared.value.languages)))
+        known, dots = none
         for texts in parts:
             found = []
             for text in texts:
@@ -127,6 +142,8 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
                 if not len(grams) or not shared.value.languages:
                     found.append((UNDETERMINED, 0.0))
                     continue
+                if len(known) > KNOWN_TRIGRAMS:
+                    known, dots = none
                 at = np.searchsorted(known, grams)
                 new = grams[(at == len(known)) | (known[np.minimum(at, len(known) - 1)] != grams)] if len(known) else grams
                 if len(new):

@@ -1,23 +1,25 @@
 """Allow and block rules for URLs, found through their rarest literal token.
 
-A rule is either a place (host and path prefix, subdomains included) or a pattern with
-``*`` for any characters. Both compile to one regular expression. Of the whole tokens
-that every URL matching the rule must contain, the one that the fewest URLs have is the
-rule's index key. URLs are split into tokens once; only the rules found under these
-tokens run their regular expression.
+A rule names either a place (a host with its subdomains, and a path prefix) or words in a
+host. Rules are a table, so a list of any length can be loaded from files. Of the whole
+tokens that every URL matching a rule must contain, the one that the fewest URLs have is
+the rule's index key. URLs are split into tokens once; only the rules found under these
+tokens run their regular expression. Rules without any token are tried on every URL.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglex.llm.tables import BROADCAST_ROWS, ascii_lower, saved
+from loglex.llm.tables import ascii_lower, broadcast_if_small, saved
 
+RULE_SCHEMA = "position long, verdict string, host string, path string, words string"
+#: What stands between tokens. Other scripts than Latin count as letters.
+_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -27,19 +29,7 @@ class UrlRule:
     verdict: str
     host: str
     path: str = ""
-
-    @property
-    def label(self) -> str:
-        return self.host + self.path
-
-    @property
-    def regex(self) -> str:
-        return rf"^(?:[^/]*\.)?{re.escape(self.host)}\n{re.escape(self.path)}"
-
-    @property
-    def tokens(self) -> list[str]:
-        """Tokens bounded on both sides; the path may go on after its last character."""
-        return re.findall(r"[A-Za-z0-9]+", self.host) + re.findall(r"[A-Za-z0-9]+(?=[^A-Za-z0-9])", self.path)
+    words: None = None
 
 
 @dataclass(frozen=True)
@@ -48,18 +38,8 @@ class HostPattern:
 
     verdict: str
     words: str
-
-    @property
-    def label(self) -> str:
-        return self.words
-
-    @property
-    def regex(self) -> str:
-        return rf"^(?:[^\n]*[.-])?{re.escape(self.words)}(?:[.-][^\n]*)?\n"
-
-    @property
-    def tokens(self) -> list[str]:
-        return re.findall(r"[A-Za-z0-9]+", self.words)
+    host: None = None
+    path: None = None
 
 
 PLACE_RULES = (
@@ -76,6 +56,13 @@ HOST_PATTERNS = tuple(
 )
 
 
+def rule_table(spark: SparkSession, rules: Sequence[UrlRule | HostPattern]) -> DataFrame:
+    """A short list of rules as a table. Long lists are better read from files."""
+    row = f"struct<{RULE_SCHEMA}>"
+    rows = [F.struct(*map(F.lit, (k, r.verdict, r.host, r.path, r.words))).cast(row) for k, r in enumerate(rules)]
+    return spark.range(1).select(F.inline(F.array(*rows).cast(f"array<{row}>")))
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://``."""
     rest = F.when(F.instr(url, "://") > 0, F.regexp_replace(url, r"(?s)^.*?://", "")).otherwise(F.lit(""))
@@ -84,67 +71,82 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def judge_urls(
-    pages: DataFrame,
-    places: Sequence[UrlRule] = PLACE_RULES,
-    patterns: Sequence[HostPattern] = HOST_PATTERNS,
-    default: str = "allow",
-) -> DataFrame:
+def _quoted(text: str) -> Column:
+    """A text column as a regular expression that matches just this text."""
+    return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+def _prepared(rules: DataFrame) -> DataFrame:
+    """Rules with their regular expression, the tokens they need, and their rank."""
+    rules = rules.select(
+        "position",
+        "verdict",
+        ascii_lower(F.coalesce("host", F.lit(""))).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        ascii_lower(F.col("words")).alias("words"),
+    )
+    is_place = F.col("words").isNull()
+    place = F.concat(F.when(F.col("host") == "", r"^[^\n]*").otherwise(r"^(?:[^/]*\.)?"), _quoted("host"), F.lit(r"\n"), _quoted("path"))
+    pattern = F.concat(F.lit(r"^(?:[^\n]*[.-])?"), _quoted("words"), F.lit(r"(?:[.-][^\n]*)?\n"))
+    # A URL's path may go on after the rule's last character, so a token there may be cut.
+    whole = F.regexp_replace("path", r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+\z", "")
+    tokens = F.array_distinct(F.split(ascii_lower(F.when(is_place, F.concat_ws("/", "host", whole)).otherwise(F.col("words"))), _BETWEEN))
+    label = F.when(is_place, F.concat("host", "path")).otherwise(F.col("words"))
+    rank = F.struct(
+        is_place.alias("is_place"),
+        F.length(label).alias("length"),
+        (-F.col("position")).alias("earlier"),
+        "verdict",
+        label.alias("label"),
+    )
+    needed = F.filter(tokens, lambda x: x != "")
+    return rules.select(
+        rank.alias("rank"),
+        F.when(is_place, place).otherwise(pattern).alias("regex"),
+        F.when(F.size(needed) > 0, needed).otherwise(F.array(F.lit(""))).alias("tokens"),
+    )
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None, default: str = "allow") -> DataFrame:
     """Judge the url of every row of ``pages`` and keep its other columns.
 
+    ``rules`` has the columns of ``RULE_SCHEMA``: a verdict for either a host and path or
+    for words. An empty host stands for all hosts. Without ``rules``, ``PLACE_RULES`` and
+    ``HOST_PATTERNS`` apply.
+
     Adds host, path, rule (label of the longest place rule that fits, else null),
     pattern (of a host pattern that decided, else null) and verdict. A place rule
-    outranks every pattern; of patterns, the longest wins. Ties go to the rule listed
-    first. A null URL, or one without ``://``, has an empty host and path and gets
-    ``default``.
+    outranks every pattern; of patterns, the longest wins. Ties go to the rule with the
+    smallest position, then to ``block``. A null URL, or one without ``://``, has an empty
+    host and path and gets ``default`` unless a rule for all hosts fits.
     """
-    spark = pages.sparkSession
-    listed = enumerate([*places, *patterns])
-    ranked = [r for _, r in sorted(listed, key=lambda x: (isinstance(x[1], UrlRule), len(x[1].label), -x[0]))]
-    rows = [
-        F.struct(
-            F.lit(rank).alias("rank"),
-            F.lit(r.label).alias("label"),
-            F.lit(isinstance(r, UrlRule)).alias("is_place"),
-            F.lit(r.verdict).alias("rule_verdict"),
-            F.lit(r.regex).alias("regex"),
-            F.array(*(F.lit(t.lower()) for t in r.tokens)).alias("tokens"),
-        )
-        for rank, r in enumerate(ranked)
-    ]
-    rules = spark.range(1).select(F.inline(F.array(*rows)))
-    bounded = F.broadcast if len(ranked) <= BROADCAST_ROWS else (lambda df: df)
+    if rules is None:
+        rules = rule_table(pages.sparkSession, (*PLACE_RULES, *HOST_PATTERNS))
+    rules = saved(_prepared(rules), "url-rules")
 
     host, path = url_parts(F.col("url"))
-    places_seen = pages.select(host.alias("host"), path.alias("path")).groupBy("host", "path").agg(F.count("*").alias("urls"))
-    urls = saved(places_seen, "urls")
-    url_tokens = urls.select(
-        "host",
-        "path",
-        "urls",
-        F.explode(F.array_distinct(F.split(ascii_lower(F.concat_ws("/", "host", "path")), r"[^a-z0-9]+"))).alias("token"),
-    )
-    rule_tokens = rules.select("rank", F.explode("tokens").alias("token"))
-    frequency = url_tokens.join(bounded(rule_tokens.select("token").distinct()), "token").groupBy("token").agg(F.sum("urls").alias("seen"))
-    rarest = (
-        rule_tokens.join(frequency, "token", "left")
-        .groupBy("rank")
-        .agg(F.min_by("token", F.struct(F.coalesce("seen", F.lit(0)), "token")).alias("token"))
-    )
-    index = saved(rules.drop("tokens").join(rarest, "rank"), "url-rules")
+    urls = saved(pages.select(host.alias("host"), path.alias("path")).groupBy("host", "path").agg(F.count("*").alias("urls")), "urls")
+    found = F.split(ascii_lower(F.concat_ws("/", "host", "path")), _BETWEEN)
+    url_tokens = urls.select("host", "path", "urls", F.explode(F.array_union(F.array(F.lit("")), found)).alias("token"))
+    rule_tokens = rules.select("rank", "regex", F.explode("tokens").alias("token"))
+    wanted = broadcast_if_small(rule_tokens.select("token").distinct())
+    frequency = url_tokens.join(wanted, "token").groupBy("token").agg(F.sum("urls").alias("seen"))
+    rarest = F.min_by("token", F.struct(F.coalesce("seen", F.lit(0)), "token")).alias("token")
+    index = saved(rule_tokens.join(frequency, "token", "left").groupBy("rank", "regex").agg(rarest), "url-rule-index")
+
     fits = F.expr("concat(host, '\\n', path) rlike regex")
-    best = url_tokens.join(bounded(index), "token").where(fits).groupBy("host", "path").agg(F.max("rank").alias("rank"))
-    verdicts = best.join(bounded(index.select("rank", "label", "is_place", "rule_verdict")), "rank").drop("rank")
+    best = url_tokens.join(broadcast_if_small(index), "token").where(fits).groupBy("host", "path").agg(F.max("rank").alias("_best"))
+    is_place, label = F.col("_best.is_place"), F.col("_best.label")
     return (
-        pages.drop("host", "path", "rule", "pattern", "verdict", "label", "is_place", "rule_verdict")
+        pages.drop("host", "path", "rule", "pattern", "verdict", "_best")
         .withColumns({"host": host, "path": path})
-        .join(verdicts, ["host", "path"], "left")
+        .join(best, ["host", "path"], "left")
         .withColumns(
             {
-                "rule": F.when(F.col("is_place"), F.col("label")),
-                "pattern": F.when(~F.col("is_place"), F.col("label")),
-                "verdict": F.coalesce("rule_verdict", F.lit(default)),
+                "rule": F.when(is_place, label),
+                "pattern": F.when(~is_place, label),
+                "verdict": F.coalesce("_best.verdict", F.lit(default)),
             }
         )
-        .drop("label", "is_place", "rule_verdict")
+        .drop("_best")
     )
