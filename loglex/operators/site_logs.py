@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglex.functions import access_log as A
@@ -44,12 +44,22 @@ def write_site_logs(merged: DataFrame, path: str) -> None:
     ordered.write.partitionBy("site").parquet(path)
 
 
-def keyed_hash(text: Column, key: bytes) -> Column:
-    """HMAC-SHA-256 of a text as hexadecimal digits, in built-in functions."""
+def key_pads(spark: SparkSession, key: bytes) -> tuple[Column, Column]:
+    """The inner and outer pad of an HMAC key, as columns whose values no plan shows.
+
+    Spark writes plans with all their literals into its event log. So the pads are the
+    one row of a table, read through scalar subqueries.
+    """
     if not key or len(key) > 64:
         raise ValueError("the key must have 1 to 64 bytes")
     padded = key.ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ mask for b in padded)) for mask in (0x36, 0x5C))
+    row = tuple(bytearray(b ^ mask for b in padded) for mask in (0x36, 0x5C))
+    pads = spark.createDataFrame([row], "inner binary, outer binary")
+    return pads.select("inner").scalar(), pads.select("outer").scalar()
+
+
+def keyed_hash(text: Column, inner: Column, outer: Column) -> Column:
+    """HMAC-SHA-256 of a text as hexadecimal digits, in built-in functions."""
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))), 256)
 
 
@@ -60,4 +70,5 @@ def pseudonymize(lines: DataFrame, key: bytes) -> DataFrame:
     lead = F.regexp_extract(line, f"^({A.SPACE_CLASS}*)", 1)
     client = F.regexp_extract(line, f"^{A.SPACE_CLASS}*({A.NOT_SPACE_CLASS}+)", 1)
     rest = F.substring(line, F.length(lead) + F.length(client) + 1, F.length(line))
-    return lines.withColumn("line", F.when(client != "", F.concat(lead, keyed_hash(client, key), rest)).otherwise(line))
+    name = keyed_hash(client, *key_pads(lines.sparkSession, key))
+    return lines.withColumn("line", F.when(client != "", F.concat(lead, name, rest)).otherwise(line))

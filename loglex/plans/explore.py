@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglex.operators import byte_ranges, misspellings, networks, passages, phrase_search, site_map
+from loglex.operators import byte_ranges, caching, click_paths, misspellings, networks, passages, phrase_search, site_map, traffic_levels
 from loglex.session import scratch_path
 from loglex.sources import tables
 
@@ -31,6 +31,22 @@ def url_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_map.url_templates(tables.access_lines(spark, tables_dir))
 
 
+def frequent_click_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes of three to five pages that at least three clients took."""
+    return click_paths.frequent_click_paths(tables.access_lines(spark, tables_dir))
+
+
+def site_traffic_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The levels between which each site's daily traffic moved."""
+    lines, manifest = tables.access_lines(spark, tables_dir), tables.log_files(spark, tables_dir)
+    return traffic_levels.site_traffic_levels(lines, manifest, tables.hosts(spark, tables_dir))
+
+
+def cache_savings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a shared cache that keeps responses for an hour would have saved for each path."""
+    return caching.cache_savings(tables.access_lines(spark, tables_dir))
+
+
 def corpus_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best lines for some phrases, from a newly written phrase index."""
     lines, index = tables.corpus_lines(spark, tables_dir), scratch_path(spark, "phrase-index")

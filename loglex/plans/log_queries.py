@@ -222,21 +222,25 @@ def site_log_merge(spark: SparkSession, tables_dir: str, output: str | None = No
     return spark.read.schema(merged.schema).parquet(f"{output}/sites").select(*G.MERGED_COLUMNS)
 
 
-#: Session setting: the secret key of the pseudonyms in a shared log.
-PSEUDONYM_KEY = "spark.loglex.pseudonymKey"
+#: Session setting: the file that holds the secret key of the pseudonyms in a shared log.
+PSEUDONYM_KEY_FILE = "spark.loglex.pseudonymKeyFile"
 
 
 def access_log_pseudonymize(
-    spark: SparkSession, tables_dir: str, key: str | None = None, output: str | None = None
+    spark: SparkSession, tables_dir: str, key: bytes | None = None, output: str | None = None
 ) -> DataFrame:
     """Write a copy of the log whose clients are pseudonyms, and return it.
 
-    The key comes from the argument, else from ``spark.loglex.pseudonymKey``. Without
-    either, a new random key is used and forgotten, so pseudonyms hold for this run only.
+    The key of 1 to 64 bytes is the argument, else the content of the file that
+    ``spark.loglex.pseudonymKeyFile`` names. Settings are written to Spark's event log, so
+    they never hold the key itself. Without either, a new random key is used and
+    forgotten, so pseudonyms hold for this run only.
     """
-    key = key or spark.conf.get(PSEUDONYM_KEY, None)
+    key_file = spark.conf.get(PSEUDONYM_KEY_FILE, None)
+    if key is None and key_file:
+        key = bytes(spark.read.format("binaryFile").load(key_file).select("content").first()[0])
     output = output or scratch_path(spark, "shareable-log")
-    shareable = G.pseudonymize(_lines(spark, tables_dir), key.encode() if key else secrets.token_bytes(32))
+    shareable = G.pseudonymize(_lines(spark, tables_dir), secrets.token_bytes(32) if key is None else key)
     shareable.write.parquet(output)
     return spark.read.schema(shareable.schema).parquet(output)
 

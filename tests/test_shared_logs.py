@@ -1,7 +1,11 @@
 """The shareable log and the word look-up, on small rows made up for the tests."""
 
+import base64
 import hashlib
 import hmac
+import os
+import subprocess
+import sys
 
 from loglex.operators.access_log import referer_host_hits
 from loglex.operators.site_logs import pseudonymize
@@ -24,6 +28,40 @@ def test_pseudonyms_replace_only_the_client(spark):
     ]
 
 
+SHARE_LOG = """
+import sys
+from loglex.plans.log_queries import access_log_pseudonymize
+from pyspark.sql import SparkSession
+folder, tables = sys.argv[1:]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.eventLog.enabled", "true")
+    .config("spark.eventLog.dir", folder + "/events").config("spark.eventLog.compress", "false").config("spark.checkpoint.dir", folder + "/scratch")
+    .config("spark.loglex.pseudonymKeyFile", folder + "/key").getOrCreate()
+)
+print("CLIENT", access_log_pseudonymize(spark, tables).orderBy("log_file", "byte_offset").first().line.split()[0])
+spark.stop()
+"""
+
+
+def test_the_event_log_does_not_tell_the_key(spark, data_root, tmp_path):
+    (tmp_path / "events").mkdir()
+    (tmp_path / "key").write_bytes(KEY)
+    tables = f"{data_root}/sf0.001"
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run([sys.executable, "-c", SHARE_LOG, str(tmp_path), tables], env=env, capture_output=True, text=True, timeout=300)
+    first = spark.read.parquet(f"{tables}/access_lines.parquet").orderBy("log_file", "byte_offset").first().line.split()[0]
+    assert f"CLIENT {hmac.new(KEY, first.encode(), hashlib.sha256).hexdigest()}" in run.stdout, run.stderr[-2000:]
+
+    written = b"".join(f.read_bytes() for f in (tmp_path / "events").rglob("*") if f.is_file())
+    assert b"SparkListenerSQLExecutionStart" in written and b"sha2" in written
+    padded = KEY.ljust(64, b"\0")
+    for secret in (KEY, *(bytes(b ^ mask for b in padded) for mask in (0x36, 0x5C))):
+        start = secret[:9]  # plans shorten long values
+        spelled = [start, start.hex().encode(), start.hex().upper().encode(), start.hex(" ").upper().encode(), base64.b64encode(start)]
+        spelled += [sep.join(str(b - 256 * (b > 127)) for b in start).encode() for sep in (",", ", ")]
+        assert not any(x in written for x in spelled)
+
+
 def test_a_word_is_found_in_the_written_index_whatever_its_case(spark, scratch):
     rows = [("a", 2, "Don't STOP, stop"), ("a", 1, "(stop)"), ("b", 1, "Été don"), ("b", 2, "")]
     lines = spark.createDataFrame(rows, "corpus_file string, line_no bigint, line string")
