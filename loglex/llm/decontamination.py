@@ -75,14 +75,21 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
     )
     by_item = saved(item_windows(benchmark, window_words), "item-windows")
     windows = saved(by_item.select("window").distinct().select(F.monotonically_increasing_id().alias("window_id"), "window"), "windows")
-    prefixes = broadcast_if_small(saved(rarest_words(windows, texts), "window-prefixes"))
-    start = F.col("at") - F.col("offset")
-    found = saved(
+    prefixes = saved(rarest_words(windows, texts), "window-prefixes")
+    looked_up = broadcast_if_small(prefixes)
+    placed = (
         texts.select("entry", "n_words", F.split("words", " ").alias("words"))
         .select("entry", "n_words", "words", F.posexplode("words").alias("at", "word"))
-        .join(prefixes, "word")
+        .withColumn("first", F.lit(0))
+    )
+    if looked_up is prefixes:  # the words are shuffled, so each takes along only those that a window can reach
+        placed = placed.withColumn("first", F.greatest(F.col("at") - window_words + 1, F.lit(0)))
+        placed = placed.withColumn("words", F.slice("words", F.col("first") + 1, F.lit(2 * window_words - 1)))
+    start = F.col("at") - F.col("offset")
+    found = saved(
+        placed.join(looked_up, "word")
         .where((start >= 0) & (start + F.col("n") <= F.col("n_words")))
-        .where(F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n")), " ") == F.col("window"))
+        .where(F.array_join(F.slice("words", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("n")), " ") == F.col("window"))
         .select("entry", "window", start.alias("start"), "n"),
         "window-hits",
     )
