@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglex.llm.near_duplicates import similar_pairs
+from loglex.llm.near_duplicates import similar_pairs, with_near_copy
 from loglex.llm.tables import saved
 
 #: log2 of the registers of a line's sketch: a relative standard error of about 6.5%.
@@ -25,7 +25,7 @@ ALIKE = 80
 WIDTH = 5
 #: A near copy of a text that is mostly boilerplate has at least this part of the same share.
 PARTNER = 0.4
-#: A text is compared with this many of those that have one of its rarest boilerplate lines.
+#: A text is first compared with this many of those that have one of its rarest boilerplate lines.
 HUBS = 8
 
 
@@ -58,9 +58,9 @@ def recurring(texts: DataFrame) -> DataFrame:
     """The _row_key of every text that asks and is a near copy of another one.
 
     ``texts`` has _row_key, text, _spread (its boilerplate lines) and asks. For each of its two
-    rarest boilerplate lines, a text is compared with the ``HUBS`` longest texts that have the
-    line among their own rarest, so the work grows with the number of texts, not of pairs. A
-    copy that is like none of these loses its boilerplate as any other text does.
+    rarest boilerplate lines, a text is first compared with the ``HUBS`` longest texts that have
+    the line among their own rarest, which finds most copies. A text that is like none of these
+    is looked for among all others by its rarest shingles, so no copy is missed.
     """
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WIDTH + 1, F.lit(1)))
@@ -86,7 +86,9 @@ def recurring(texts: DataFrame) -> DataFrame:
     met = rare.join(hubs, "line").where("class_id != hub").select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b"))
     links = saved(similar_pairs(met.distinct(), sets, ALIKE), "boilerplate-links")
 
-    copies = links.select(F.explode(F.array("a", "b")).alias("class_id")).union(classes.where("n > 1").select("class_id")).distinct()
+    found = links.select(F.explode(F.array("a", "b")).alias("class_id")).union(classes.where("n > 1").select("class_id")).distinct()
+    unmatched = rows.where("asks").select("class_id").distinct().join(found, "class_id", "left_anti")
+    copies = found.union(with_near_copy(unmatched, sets, ALIKE))
     return saved(rows.where("asks").join(copies, "class_id", "left_semi").select("_row_key"), "boilerplate-copies")
 
 

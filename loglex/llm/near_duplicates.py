@@ -145,25 +145,47 @@ def classes_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     return large.join(largest.where("groups > 1"), "key").groupBy("class_id", "root").agg(asks.alias("asks"))
 
 
-def rare_shingle_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair (a, b) of an asking class and one of another group that can reach ``percent`` %.
+def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of which two sets with ``percent`` % in common share at least one.
 
     With all sets in one order, rarest shingles first, two similar sets share a shingle
     near the start of both: after their first common shingle, enough of each must be left
-    for the overlap they need. So only these shingles are joined.
+    for the overlap they need. ``sets`` has class_id, shingles and any others; the result has
+    a row per shingle with n (the set's size) and left (how many are left from this one on).
     """
-    shingles = apart.join(sets, "class_id").select(
-        "class_id", "root", "asks", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")
-    )
+    others = [c for c in sets.columns if c != "shingles"]
+    shingles = sets.select(*others, F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest_first = Window.partitionBy("class_id").orderBy("frequency", "shingle")
     left = F.col("n") - F.row_number().over(rarest_first) + 1
-    first = saved(
+    return saved(
         shingles.join(shared, "shingle")
         .withColumn("left", left)
         .where((100 * F.col("left") >= percent * F.col("n")) & (F.col("frequency") > 1)),
         "rare-shingles",
     )
+
+
+def with_near_copy(asking: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The class_id of every class of ``asking`` that is ``percent`` % like another one of ``sets``.
+
+    Full sets are compared where two classes meet on one of their first shingles. The join
+    ends a class's search at its first near copy, and writes no pairs.
+    """
+    first = first_shingles(sets.join(asking.select("class_id", F.lit(True).alias("asks")), "class_id", "left"), percent)
+    asked = first.where("asks")
+    met = first.join(asked.select("shingle").distinct(), "shingle", "left_semi")
+    x, y = asked.join(sets, "class_id").alias("x"), met.join(sets, "class_id").alias("y")
+    both = F.col("x.n") + F.col("y.n")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * both
+    alike = (100 + percent) * F.size(F.array_intersect("x.shingles", "y.shingles")) >= percent * both
+    another = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class_id") != F.col("y.class_id"))
+    return x.join(y, another & enough & alike, "left_semi").select("class_id").distinct()
+
+
+def rare_shingle_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of an asking class and one of another group that can reach ``percent`` %."""
+    first = first_shingles(apart.join(sets, "class_id"), percent)
     asking, other = first.where("asks").alias("x"), first.alias("y")
     enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
     return (

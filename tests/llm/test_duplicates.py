@@ -165,3 +165,14 @@ def test_a_large_family_of_pages_makes_few_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_spread, "similar_pairs", counted)
     assert drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == 400
     assert sum(compared) <= 400 * 2 * line_spread.HUBS
+
+
+def test_a_near_copy_is_found_behind_many_longer_texts(spark):
+    rng = random.Random(12)
+    rare, common = ("\n".join(sentence(rng, n) for _ in range(k)) for n, k in ((40, 2), (30, 3)))
+    # The rarest lines of two near copies also stand in twelve longer texts that are like neither.
+    rows = [(k, f"{rare}\n{common}\nedit{k}", f"site{k}") for k in range(2)]
+    rows += [(10 + k, f"{rare}\n{sentence(rng, 120)}", f"site{k}") for k in range(12)]
+    rows += [(30 + k, f"{common}\n{sentence(rng, 120)}", f"site{k}") for k in range(20)]
+    got = {r.doc_id: r.text for r in drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: t if i < 10 else t.split("\n")[-1] for i, t, _ in rows}
