@@ -1,15 +1,16 @@
 """Language-model scores of texts by context-tree weighting.
 
-A word is written byte by byte, and a byte bit by bit. Each bit is predicted from the bytes
-before it in its word, blanks before that: for every context length from 0 to ``depth``
-there is a Krichevsky-Trofimov estimate, and the weights of these follow from how well each
-length has explained the learned text (a half each beforehand, at every node of the tree).
+A text is read as its lower-cased words with a blank after each, byte by byte, and a byte bit by
+bit. Each bit is predicted from the bytes before it, also those of earlier words; before the text
+there are blanks. For every context length from 0 to ``depth`` there is a Krichevsky-Trofimov
+estimate, and the weights of these follow from how well each length has explained the learned
+text (a half each beforehand, at every node of the tree).
 
 The tree is a table with one row per context and bit, built and weighted level by level
-with joins and aggregates. Contexts end at the start of a word, so a word has one
-probability wherever it stands: it is worked out once per distinct word, and a text adds up
-those of its words. Only words and contexts above a fixed share of all occurrences, of which
-there can only be so many, are sent to the tasks that read the texts; the others are joined.
+with joins and aggregates. A byte has one probability wherever the same ``depth`` bytes stand
+before it: it is worked out once, and a text adds up those of its bytes. Only words and bytes in
+context above a fixed share of all occurrences, of which there can only be so many, are sent to
+the tasks that read the texts; the others are joined.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from pyspark.sql import functions as F
 
 from loglex.llm.hashing import pieces, word_hashes
 from loglex.llm.tables import saved
-from loglex.llm.word_arrays import cut_words
+from loglex.llm.word_arrays import LOWER, cut_words
 
 #: Bytes of context; a context and its next byte fill a long.
 DEPTH = 5
-#: Words, or contexts, with at least this share of all occurrences are sent to every task.
-COMMON = 1 / 200_000
+#: Words, or bytes in context, with at least this share of all occurrences are sent to every task.
+COMMON = 1 / 4_000_000
 #: Words are counted in blocks of about this many before they leave a task.
 BLOCK_WORDS = 1 << 20
+#: And bytes in context in blocks of about this many.
+BLOCK_GRAMS = 1 << 22
 SPACE = b"\t\n\v\f\r "
 #: Stands for the end of a text among the words. No word can hold it.
 END = "\n"
@@ -73,40 +76,56 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
-def _grams(words: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word, and a blank after it, with the ``depth`` bytes before it, as one
-    number; and how many there are per word."""
-    words = words.cast(pa.large_string())
-    at = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset : words.offset + len(words) + 1]
-    data = np.frombuffer(words.buffers()[2], dtype=np.uint8)[at[0] : at[-1]]
-    lengths = np.diff(at)
-    spread = np.full(len(data) + len(words) * (depth + 1) + depth, 32, dtype=np.int64)
-    shift = np.repeat(np.arange(len(words)) * (depth + 1), lengths)
-    spread[np.arange(len(data)) + shift + depth] = data
-    grams = np.zeros(len(spread) - depth, dtype=np.int64)
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places from each start to its end, one after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def _grams(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte that the model reads with the ``depth`` bytes before it, as one number; and how
+    many there are per text. The texts start at ``at[:-1]`` in ``data``; the last ends at ``at[-1]``."""
+    words = cut_words(data, at, SPACE)
+    lengths, last = words.ends - words.starts, words.first[1:] + np.arange(len(at) - 1)
+    sizes = np.insert(lengths, words.first[1:], len(END)) + 1
+    n_words = np.diff(words.first) + 1
+    ends = np.cumsum(sizes) + depth * np.repeat(np.arange(1, len(at)), n_words)
+    read = np.full(ends[-1], ord(" "), dtype=np.uint8)
+    read[ends[last] - 2] = ord(END)
+    ends_of_words = np.delete(ends, last) - 1
+    read[_spans(ends_of_words - lengths, ends_of_words)] = LOWER[data[_spans(words.starts, words.ends)]]
+    grams = np.zeros(len(read) - depth, dtype=np.int64)
     for k in range(depth + 1):
-        grams = (grams << 8) + spread[k : k + len(grams)]
-    # Of the blanks between two words only the first is a byte of its own.
-    starts = (at[:-1] - at[0]) + np.arange(len(words)) * (depth + 1)
-    kept = np.zeros(len(grams) + 1, dtype=np.int64)
-    kept[starts] += 1
-    np.add.at(kept, starts + lengths + 1, -1)
-    return grams[np.cumsum(kept[:-1]) > 0], lengths + 1
+        grams = (grams << 8) + read[k : k + len(grams)]
+    borders = np.concatenate([[0], ends[last]])
+    return grams[_spans(borders[:-1], borders[1:] - depth)], np.diff(borders) - depth
 
 
-def gram_counts(words: DataFrame, depth: int) -> DataFrame:
-    """The bytes of all words in their contexts: gram, n (distinct words that have it, with
-    repeats) and learned (its occurrences in learned text)."""
+def gram_counts(documents: DataFrame, depth: int) -> DataFrame:
+    """The bytes of all ``documents`` (text, held_out) in their contexts: gram, n (all occurrences)
+    and learned (those in rows not held out)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, sizes = _grams(batch.column("word"), depth)
-            found, ids = np.unique(grams, return_inverse=True)
-            learned = np.bincount(ids, np.repeat(batch.column("learned").to_numpy(), sizes), len(found))
-            columns = [pa.array(found), pa.array(np.bincount(ids, minlength=len(found))), pa.array(learned.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["gram", "n", "learned"])
+    def count(marked: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(marked), return_counts=True)
+        grams, first = np.unique(found >> 1, return_index=True)
+        columns = [grams, np.add.reduceat(n, first), np.add.reduceat(n * (found & 1), first)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["gram", "n", "learned"])
 
-    counted = words.select("word", "learned").mapInArrow(count, "gram long, n long, learned long")
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked, held = [], 0
+        for batch in batches:
+            learn, row = ~batch.column("held_out").to_numpy(zero_copy_only=False), 0
+            for data, at in pieces(batch.column("text")):
+                grams, sizes = _grams(data, at, depth)
+                marked.append((grams << 1) + np.repeat(learn[row : row + len(sizes)], sizes))
+                row, held = row + len(sizes), held + len(grams)
+                if held >= BLOCK_GRAMS:
+                    yield count(marked)
+                    marked, held = [], 0
+        if marked:
+            yield count(marked)
+
+    counted = documents.select("text", "held_out").mapInArrow(count_blocks, "gram long, n long, learned long")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
@@ -189,13 +208,14 @@ def common_values(values: DataFrame, names: list[str]) -> np.ndarray:
 def split_sums(keys: np.ndarray, row: np.ndarray, size: int, common: np.ndarray) -> list[pa.Array]:
     """The sums of the common values over the keys of each row, and a list of its other keys.
 
-    ``row`` rises and says which of ``size`` rows each key belongs to.
+    ``row`` says which of ``size`` rows each key belongs to.
     """
     at = np.minimum(np.searchsorted(common.key, keys), max(0, len(common) - 1))
     hit = common.key[at] == keys if len(common) else np.zeros(len(keys), dtype=bool)
     sums = [np.bincount(row[hit], common[x][at[hit]], size) for x in common.dtype.names[1:]]
-    ends = np.concatenate([[0], np.cumsum(np.bincount(row[~hit], minlength=size))])
-    return [*map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[~hit]))]
+    keys, row = keys[~hit], row[~hit]
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))])
+    return [*map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[np.argsort(row, kind="stable")]))]
 
 
 def full_sums(rows: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
@@ -215,31 +235,33 @@ def full_sums(rows: DataFrame, values: DataFrame, names: list[str]) -> DataFrame
     return found.groupBy("row").agg(*(F.max(c).alias(c) for c in kept if c not in names), *added).drop("row")
 
 
-def word_scores(words: DataFrame, grams: DataFrame, depth: int) -> DataFrame:
-    """The log10 probability of each word and the blank after it: key, n, learned, score."""
-    values = grams.withColumnRenamed("gram", "key")
-    common = common_values(values, ["score"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sizes = _grams(batch.column("word"), depth)
-            row = np.repeat(np.arange(batch.num_rows), sizes)
-            columns = [word_keys(batch.column("word")), batch.column("n"), batch.column("learned")]
-            yield pa.RecordBatch.from_arrays([*columns, *split_sums(keys, row, batch.num_rows, common)], names=["key", "n", "learned", "score", "rest"])
-
-    scored = words.mapInArrow(score, "key long, n long, learned long, score double, rest array<long>")
-    return full_sums(scored, values, ["score"])
+def _key(hashes: np.ndarray) -> np.ndarray:
+    """Keys of words are negative, those of bytes in context are not."""
+    return hashes.view(np.int64) | np.int64(-(1 << 63))
 
 
 def word_keys(words: pa.Array) -> pa.Array:
-    """A 64-bit hash of each word; 0 for ``END``."""
-    keys, row = [], 0
+    """A 63-bit hash of each word as its key; that of 0 for ``END``."""
+    keys = []
     for data, at in pieces(words):
         hashes, first = word_hashes(data, at)
         found = np.zeros(len(at) - 1, dtype=np.uint64)
         found[np.diff(np.append(first[:-1], len(hashes))) > 0] = hashes
         keys.append(found)
-    return pa.array(np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64))
+    return pa.array(_key(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.int64))
+
+
+def word_values(words: DataFrame, tokens: int, distinct: int) -> DataFrame:
+    """What each word adds to a text's sums: key, n, known, base and score (0: its bytes have that)."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([word_keys(batch.column("word")), *batch.columns[1:]], names=["key", "n", "learned"])
+
+    base = F.log10((F.col("learned") + 1) / F.lit(float(tokens + distinct + 1)))
+    known = (F.col("learned") > 0).cast("double")
+    keys = words.select("word", "n", "learned").mapInArrow(hashed, "key long, n long, learned long")
+    return keys.select("key", "n", known.alias("known"), base.alias("base"), F.lit(0.0).alias("score"))
 
 
 def score_texts(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -257,12 +279,10 @@ def score_texts(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
         raise ValueError(f"depth must be from 0 to 6, not {depth}")
     documents = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     words = saved(word_counts(documents), "word-counts")
-    grams = saved(gram_counts(words, depth), "gram-counts")
-    grams = saved(gram_scores(grams, depth), "gram-scores")
+    grams = saved(gram_counts(documents, depth), "gram-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
-    base = F.log10((F.col("learned") + 1) / F.lit(float(tokens + distinct + 1)))
-    known = (F.col("learned") > 0).cast("double")
-    values = saved(word_scores(words, grams, depth).select("key", "n", known.alias("known"), base.alias("base"), "score"), "word-scores")
+    of_grams = gram_scores(grams, depth).select(F.col("gram").alias("key"), "n", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "score")
+    values = saved(word_values(words, tokens, distinct).union(of_grams), "scores")
     names = ["known", "base", "score"]
     common = common_values(values, names)
 
@@ -272,9 +292,11 @@ def score_texts(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
             for data, at in pieces(batch.column("text")):
                 hashes, first = word_hashes(data, at)
                 size = len(at) - 1
-                keys = np.insert(hashes.view(np.int64), first[1:], 0)
+                keys = np.insert(hashes, first[1:], 0)
                 n_tokens = np.diff(first) + 1
-                sums = split_sums(keys, np.repeat(np.arange(size), n_tokens), size, common)
+                grams, sizes = _grams(data, at, depth)
+                keys, row = np.concatenate([_key(keys), grams]), np.repeat(np.tile(np.arange(size), 2), np.concatenate([n_tokens, sizes]))
+                sums = split_sums(keys, row, size, common)
                 ids, held_out = (batch.column(c).slice(done, size) for c in ("doc_id", "held_out"))
                 yield pa.RecordBatch.from_arrays([ids, held_out, pa.array(n_tokens), *sums], names=["doc_id", "held_out", "n_tokens", *names, "rest"])
                 done += size

@@ -77,17 +77,18 @@ def test_forms_are_followed_to_the_last(spark):
 
 
 def tree_score(learned, text, depth):
-    """log10 probability of the words of ``text``, from exact probabilities of a context tree."""
+    """log10 probability of the words of ``text``, from exact probabilities of a context tree
+    of the texts ``learned``."""
     seen = defaultdict(list)
 
-    def bits(word):
-        data = b" " * depth + word.encode() + b" "
+    def bits(words):
+        data = b" " * depth + "".join(w + " " for w in words).encode()
         for k in range(depth, len(data)):
             for b in range(8):
                 yield data[k - depth : k], (data[k] >> (8 - b), b), data[k] >> (7 - b) & 1
 
-    for word in learned:
-        for context, node, bit in bits(word):
+    for words in learned:
+        for context, node, bit in bits(words):
             for d in range(depth + 1):
                 seen[context[depth - d :], node].append(bit)
     longer = defaultdict(set)
@@ -108,16 +109,15 @@ def tree_score(learned, text, depth):
         return (own(context, node) + math.prod(whole(c, node) for c in longer[context, node])) / 2
 
     score = 0.0
-    for word in text:
-        for context, node, bit in bits(word):
-            left, p = Fraction(1), Fraction(0)
-            for d in range(depth + 1):
-                at = context[depth - d :], node
-                if at in seen and seen[at]:
-                    share = left * (1 if d == depth else own(*at) / 2 / whole(*at))
-                    p += share * Fraction(2 * seen[at].count(bit) + 1, 2 * len(seen[at]) + 2)
-                    left -= share
-            score += math.log10(p / (1 - left) if left < 1 else Fraction(1, 2))
+    for context, node, bit in bits(text):
+        left, p = Fraction(1), Fraction(0)
+        for d in range(depth + 1):
+            at = context[depth - d :], node
+            if at in seen and seen[at]:
+                share = left * (1 if d == depth else own(*at) / 2 / whole(*at))
+                p += share * Fraction(2 * seen[at].count(bit) + 1, 2 * len(seen[at]) + 2)
+                left -= share
+        score += math.log10(p / (1 - left) if left < 1 else Fraction(1, 2))
     return score
 
 
@@ -125,12 +125,13 @@ def tree_score(learned, text, depth):
 def test_scores_match_exact_arithmetic(spark, depth):
     texts = [(1, "the cat the hat", False), (2, "The  bat sat", False), (3, "the rat é", True), (4, None, None), (2, "", True), (None, "cat", False)]
     words = [[*SPACE_WORD.findall(lowered(t)), END] for _, t, _ in texts]
-    learned = [w for ws, (_, _, held) in zip(words, texts, strict=True) if held is False for w in ws]
+    read = [ws for ws, (_, _, held) in zip(words, texts, strict=True) if held is False]
+    learned = [w for ws in read for w in ws]
     n = Counter(learned)
     want = []
     for (i, _, held), ws in zip(texts, words, strict=True):
         base = sum(math.log10((n[w] + 1) / (len(learned) + len(n) + 1)) for w in ws)
-        want.append((i, held is not False, len(ws), sum(w in n for w in ws), len(learned), base, tree_score(learned, ws, depth)))
+        want.append((i, held is not False, len(ws), sum(w in n for w in ws), len(learned), base, tree_score(read, ws, depth)))
     rows = spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, held_out boolean, score string")
     got = score_texts(rows, depth).collect()
     for one, other in zip(sorted(map(tuple, got), key=repr), sorted(want, key=repr), strict=True):
@@ -138,6 +139,12 @@ def test_scores_match_exact_arithmetic(spark, depth):
         assert one[5:] == pytest.approx(other[5:], rel=1e-7)
 
 
+def test_scores_depend_on_the_words_before(spark):
+    texts = [(k, "ice cream van oil", False) for k in range(20)] + [(50, "ice cream", True), (51, "van cream", True), (52, "ice oil", True), (53, "van oil", True)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[50] + got[53] > got[51] + got[52] + 1
+
+
 def test_scores_where_nothing_is_learned(spark):
     rows = spark.createDataFrame([(1, "ab", True)], "doc_id long, text string, held_out boolean")
     (got,) = score_texts(rows).collect()
