@@ -1,7 +1,7 @@
 """Structured Streaming jobs over access-log lines and corpus lines.
 
-Sources are folders of parquet files with the table's schema, read as a stream a
-few files per micro-batch. Progress and aggregation state live in each query's
+Sources are folders of parquet files with the table's schema, read as a stream of
+micro-batches of bounded size. Progress and aggregation state live in each query's
 checkpoint folder, so a stopped job restarts where it left off.
 
 Sinks are exactly-once through idempotent writes keyed by micro-batch id:
@@ -33,12 +33,17 @@ from loglex.operators.sessions import run_columns, sessions_of_runs
 from loglex.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS, split_accepted
 from loglex.sources.fs import last_complete_batch, path_exists
 
+#: A micro-batch reads files of about this many bytes; a larger file is a batch of its own.
+BATCH_BYTES = 512 << 20
 ACCESS_LINES_SCHEMA = "log_file string, byte_offset bigint, line string, received_at timestamp_ntz"
 CORPUS_LINES_SCHEMA = "corpus_file string, line_no bigint, lang string, line string"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of ``folder`` as a stream: ``files_per_batch`` in each micro-batch, or as many as
+    hold ``BATCH_BYTES``, so that many small files don't make many batches."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def run_until_caught_up(writer) -> StreamingQuery:
@@ -82,7 +87,7 @@ def method_counts(lines: DataFrame, methods: Sequence[str] = A.DEFAULT_METHODS)
     return rows.groupBy("method").agg(F.count(F.lit(1)).alias("hits"))
 
 
-def run_method_counts(spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_method_counts(spark, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     _run_aggregate(method_counts(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)), sink, checkpoint)
     return latest_rows(spark, sink, ["method"], ["hits"])
 
@@ -92,7 +97,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
 
 
-def run_word_counts(spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_word_counts(spark, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     _run_aggregate(word_counts(read_stream(spark, source, CORPUS_LINES_SCHEMA, files_per_batch)), sink, checkpoint)
     return latest_rows(spark, sink, ["word"], ["freq"])
 
@@ -127,7 +132,7 @@ def hits_per_window(lines: DataFrame, minutes: int = 10, lateness: str = "4 days
     )
 
 
-def run_hits_per_window(spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_hits_per_window(spark, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     _run_aggregate(hits_per_window(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)), sink, checkpoint)
     return latest_rows(spark, sink, ["window_start"], ["window_end", "hits"])
 
@@ -144,7 +149,7 @@ def late_arrivals(lines: DataFrame, lateness_minutes: int = 60) -> DataFrame:
     return per_hour.agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
 
 
-def run_late_arrivals(spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_late_arrivals(spark, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     _run_aggregate(late_arrivals(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)), sink, checkpoint)
     return latest_rows(spark, sink, ["arrival_hour"], ["lines", "late_lines"])
 
@@ -187,7 +192,7 @@ def alerts_sink(path: str, min_lines: int, min_share: float) -> Callable[[DataFr
 
 def run_error_alerts(
     spark, source: str, sink: str, checkpoint: str, manifest: DataFrame, hosts: DataFrame,
-    min_lines: int = 20, min_share: float = 0.05, files_per_batch: int = 1,
+    min_lines: int = 20, min_share: float = 0.05, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Sites and hours with at least ``min_lines`` lines, ``min_share`` of them server errors."""
     counts = errors_per_site_hour(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch), manifest, hosts)
@@ -236,7 +241,7 @@ def top_clients_sink(spark: SparkSession, path: str, k: int = 3) -> Callable[[Da
     return write
 
 
-def run_top_clients(spark, source: str, sink: str, checkpoint: str, k: int = 3, files_per_batch: int = 1) -> DataFrame:
+def run_top_clients(spark, source: str, sink: str, checkpoint: str, k: int = 3, files_per_batch: int | None = None) -> DataFrame:
     agg = client_counts(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
     writer = (
         agg.writeStream.outputMode("update")
@@ -284,7 +289,7 @@ def ingest_sink(table: str, quarantine: str) -> Callable[[DataFrame, int], None]
 
 
 def run_access_ingest(
-    spark, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 1
+    spark, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Continuous ingest into the day-partitioned table, every line exactly once."""
     from loglex.plans.ingest import read_log_table
@@ -316,7 +321,7 @@ def session_runs(lines: DataFrame, gap_minutes: int = 30, lateness: str = "4 day
 
 
 def run_client_sessions(
-    spark, source: str, sink: str, checkpoint: str, files_per_batch: int = 1, gap_minutes: int = 30
+    spark, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None, gap_minutes: int = 30
 ) -> DataFrame:
     """Sessions of all lines so far: the current runs of the sink, merged across buckets."""
     _run_aggregate(session_runs(read_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch), gap_minutes), sink, checkpoint)

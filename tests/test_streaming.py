@@ -41,6 +41,12 @@ def test_method_counts(spark, access, scratch):
     assert normalized(got.collect()) == normalized(L.method_counts(L.parse_access_log(access)).collect())
 
 
+def test_small_files_share_a_batch(spark, access, scratch):
+    access.repartition(6).write.parquet(f"{scratch}/source")
+    J.run_method_counts(spark, f"{scratch}/source", f"{scratch}/sink", f"{scratch}/ckpt")
+    assert len([n for n in os.listdir(f"{scratch}/sink") if n.startswith("batch_id=")]) == 1
+
+
 def test_word_counts(spark, data_root, scratch):
     corpus = spark.read.parquet(f"{data_root}/sf0.001/corpus_lines.parquet")
     got = run_twice(spark, corpus, "line_no", J.run_word_counts, scratch)
