@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.llm.hashing import BASE, pieces, scrambled, word_hashes
-from loglex.llm.tables import saved
+from loglex.llm.tables import in_large_tasks, saved
 from loglex.llm.word_arrays import cut_words
 
 #: Size of the bitmap of proposed phrases: 8 MB.
@@ -34,6 +34,8 @@ SAMPLE = 1 / 8
 CAUTION = 1 / 4
 #: Words are counted in blocks of about this many before they leave a task.
 BLOCK_WORDS = 1 << 19
+#: A task holds about this many counted phrases at most, and adds up the counts of its blocks.
+HELD_PHRASES = 1 << 19
 UNLABELLED = "und"
 
 SPACE = b"\t\n\v\f\r "
@@ -133,6 +135,30 @@ def count_keys(documents: DataFrame, proposed: np.ndarray, sizes: range) -> Data
     return labelled(documents).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def added_up(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's blocks with one row per phrase, as long as it can hold them all.
+
+    When more than half of ``HELD_PHRASES`` are different ones, they leave the task.
+    """
+    keys, held, rows = ["lang", "size", "phrase"], [], 0
+    for batch in counted:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > HELD_PHRASES:
+            held = _sums(held, keys)
+            rows = sum(x.num_rows for x in held)
+            if rows > HELD_PHRASES // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from _sums(held, keys)
+
+
+def _sums(counted: list[pa.RecordBatch], keys: list[str]) -> list[pa.RecordBatch]:
+    sums = pa.Table.from_batches(counted).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+
+
 def count_phrases(documents: DataFrame, proposed: np.ndarray, frequent: np.ndarray, longest: int) -> DataFrame:
     """Count every phrase that can be frequent: lang, size, phrase (words joined by blanks), n.
 
@@ -165,7 +191,8 @@ def count_phrases(documents: DataFrame, proposed: np.ndarray, frequent: np.ndarr
                 at = _neighbours(part, block.piece, size + 1)
                 counted = likely[at] & likely[at + 1]
 
-    return labelled(documents).mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    counted = in_large_tasks(labelled(documents)).mapInArrow(lambda batches: added_up(count(batches)), COUNTS)
+    return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(documents: DataFrame, longest: int, least: int) -> DataFrame:

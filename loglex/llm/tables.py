@@ -51,3 +51,12 @@ def spaced_words(text: Column) -> Column:
 def blanks(text: Column) -> Column:
     """How many blanks a text has."""
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
+def in_large_tasks(documents: DataFrame) -> DataFrame:
+    """``documents`` in at most two tasks per core.
+
+    For counts that are added up inside a task: the more text it reads, the fewer rows it
+    sends for values that occur everywhere.
+    """
+    return documents.coalesce(2 * documents.sparkSession.sparkContext.defaultParallelism)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,3 +196,19 @@ def test_phrases_that_the_sample_misses_are_found(spark):
     assert words.count() == 6  # without proposals only single words are counted
     found = phrases.count_phrases(table, none, phrases.with_phrases(none, words), 5).where(F.col("size") == 5)
     assert {r.phrase: r.n for r in found.collect()} == {"a b c d e": 3, "b c d e f": 3, "c d e f a": 3, "d e f a b": 3, "e f a b c": 2, "f a b c d": 2}
+
+
+def test_a_task_adds_up_the_counts_of_its_blocks():
+    columns = {"lang": ["en", "en", "de"], "size": pa.array([1, 2, 1], pa.int32()), "phrase": ["a", "a b", "a"], "n": [1, 2, 3]}
+    block = pa.RecordBatch.from_pydict(columns)
+    rows = [r for batch in phrases.added_up(iter([block] * 4)) for r in batch.to_pylist()]
+    assert sorted(tuple(r.values()) for r in rows) == [("de", 1, "a", 12), ("en", 1, "a", 4), ("en", 2, "a b", 8)]
+
+
+def test_more_phrases_than_a_task_holds_leave_it(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 4)
+    blocks = [pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "size": [1] * 3, "phrase": [f"{k}", f"{k + 1}", "x"], "n": [1] * 3}) for k in range(5)]
+    sums = {}
+    for row in (r for batch in phrases.added_up(iter(blocks)) for r in batch.to_pylist()):
+        sums[row["phrase"]] = sums.get(row["phrase"], 0) + row["n"]
+    assert sums == {"0": 1, "1": 2, "2": 2, "3": 2, "4": 2, "5": 1, "x": 5}
