@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.llm.near_duplicates import similar_pairs, with_near_copy
-from loglex.llm.tables import saved
+from loglex.llm.tables import broadcast_if_small, saved
 
 #: log2 of the registers of a line's sketch: a relative standard error of about 6.5%.
 SKETCH_LG_K = 8
@@ -106,36 +106,48 @@ def drop_spread_lines(documents: DataFrame, min_sites: int = 8, min_words: int =
     """
     rows = documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     lines = (
-        rows.select("_row_key", F.coalesce("source", F.lit("")).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("_row_key", "site", F.trim(F.regexp_replace("line", "\r$", "")).alias("line"))
+        rows.select("_row_key", F.coalesce("source", F.lit("")).alias("site"), F.length("text").alias("of"), F.explode(F.split("text", "\n")).alias("line"))
+        .select("_row_key", "site", "of", F.length("line").alias("length"), F.trim(F.regexp_replace("line", "\r$", "")).alias("line"))
         .where(F.col("line").rlike(rf"^(?:\S+\s+){{{min_words - 1}}}\S") & F.col("line").rlike(r"[\p{L}\p{N}]"))
-        .select("_row_key", "site", F.xxhash64("line").alias("line_key"))
+        .select("_row_key", "site", "of", "length", F.xxhash64("line").alias("line_key"))
     )
     lines = saved(lines, "line-keys")
     spread = saved(spread_lines(lines.select("line_key", "site"), min_sites).select("line_key"), "spread-lines")
-    found = lines.join(spread, "line_key").groupBy("_row_key").agg(F.collect_set("line_key").alias("_spread"))
+    in_lines = F.sum(F.col("length") + 1)
+    found = saved(
+        lines.join(spread, "line_key").groupBy("_row_key").agg(
+            F.collect_set("line_key").alias("_spread"), (F.any_value("of") - in_lines < (1 - PARTNER * max_share) * F.any_value("of")).alias("much")
+        ),
+        "documents-with-spread-lines",
+    )
 
     def is_spread(line):
         return F.array_contains("_spread", F.xxhash64(F.trim(F.regexp_replace(line, "\r$", ""))))
 
     all_lines = F.split("text", "\n")
     kept = F.array_join(F.filter(all_lines, lambda line: ~is_spread(line)), "\n")
-    marked = (
-        rows.join(found, "_row_key", "left")
-        .withColumn("_kept", F.when(F.col("_spread").isNotNull(), kept))
-        .withColumn("n_lines", F.coalesce(F.size(all_lines), F.lit(0)))
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines")))
-        .withColumn(
-            "n_spread",
-            F.when(F.col("_spread").isNull(), 0).otherwise(F.size(F.filter(all_lines, is_spread))),
+
+    def marked(some: DataFrame) -> DataFrame:
+        # Both sides grow with the documents, so neither is sent to every task.
+        return (
+            some.join(found.drop("much").hint("merge"), "_row_key", "left")
+            .withColumn("_kept", F.when(F.col("_spread").isNotNull(), kept))
+            .withColumn("n_lines", F.coalesce(F.size(all_lines), F.lit(0)))
+            .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines")))
+            .withColumn(
+                "n_spread",
+                F.when(F.col("_spread").isNull(), 0).otherwise(F.size(F.filter(all_lines, is_spread))),
+            )
         )
-    )
+
     mostly = F.length("_kept") < (1 - max_share) * F.length("text")
-    texts = marked.where(F.length("_kept") < (1 - PARTNER * max_share) * F.length("text"))
+    # The lengths of the lines tell which texts can matter, so that the others stay where they are.
+    much = rows.join(broadcast_if_small(found.where("much").select("_row_key")), "_row_key", "left_semi")
+    texts = marked(much).where(F.length("_kept") < (1 - PARTNER * max_share) * F.length("text"))
     copies = recurring(texts.select("_row_key", "text", "_spread", mostly.alias("asks"))).withColumn("_is_copy", F.lit(True))
     cut = F.col("_kept").isNotNull() & F.col("_is_copy").isNull()
     return (
-        marked.join(copies, "_row_key", "left")
+        marked(rows).join(copies, "_row_key", "left")
         .withColumn("n_removed", F.when(cut, F.col("n_spread")).otherwise(0))
         .withColumn("text", F.when(cut, F.col("_kept")).otherwise(F.col("text")))
         .drop("_row_key", "_spread", "_kept", "_is_copy")

@@ -176,3 +176,17 @@ def test_a_near_copy_is_found_behind_many_longer_texts(spark):
     rows += [(30 + k, f"{common}\n{sentence(rng, 120)}", f"site{k}") for k in range(20)]
     got = {r.doc_id: r.text for r in drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got == {i: t if i < 10 else t.split("\n")[-1] for i, t, _ in rows}
+
+
+def test_only_texts_with_much_boilerplate_are_fetched_for_comparison(spark, monkeypatch):
+    plans, recurring = [], line_spread.recurring
+
+    def seen(texts):
+        plans.append(texts._jdf.queryExecution().executedPlan().toString())
+        return recurring(texts)
+
+    monkeypatch.setattr(line_spread, "recurring", seen)
+    rows = [(k, f"{'own words ' * 9}{k}\nAll rights reserved", f"site{k}") for k in range(9)]
+    got = drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert got.where("n_removed = 1").count() == 9
+    assert "LeftSemi" in plans[0]
