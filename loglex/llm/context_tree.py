@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglex.llm.hashing import pieces, word_hashes
-from loglex.llm.tables import saved
+from loglex.llm.tables import in_large_tasks, saved
 from loglex.llm.word_arrays import LOWER, cut_words
 
 #: Bytes of context; a context and its next byte fill a long.
@@ -72,7 +72,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
         if words:
             yield count(words, learned)
 
-    counted = documents.select("text", "held_out").mapInArrow(count_blocks, "word string, n long, learned long")
+    counted = in_large_tasks(documents.select("text", "held_out")).mapInArrow(count_blocks, "word string, n long, learned long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
@@ -125,7 +125,7 @@ def gram_counts(documents: DataFrame, depth: int) -> DataFrame:
         if marked:
             yield count(marked)
 
-    counted = documents.select("text", "held_out").mapInArrow(count_blocks, "gram long, n long, learned long")
+    counted = in_large_tasks(documents.select("text", "held_out")).mapInArrow(count_blocks, "gram long, n long, learned long")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglex.llm import phrases, spelling
-from loglex.llm.context_tree import END, score_texts
+from loglex.llm.context_tree import END, gram_counts, score_texts, word_counts
 from loglex.llm.phrases import collocations
 from loglex.llm.queries import strongest_phrases, word_variants
 from loglex.llm.spelling import last_forms, spelling_variants
@@ -212,3 +212,10 @@ def test_more_phrases_than_a_task_holds_leave_it(monkeypatch):
     for row in (r for batch in phrases.added_up(iter(blocks)) for r in batch.to_pylist()):
         sums[row["phrase"]] = sums.get(row["phrase"], 0) + row["n"]
     assert sums == {"0": 1, "1": 2, "2": 2, "3": 2, "4": 2, "5": 1, "x": 5}
+
+
+def test_many_small_partitions_are_counted_in_few_tasks(spark):
+    table = spark.createDataFrame([("a b", "en", False)] * 80, "text string, lang string, held_out boolean").repartition(40)
+    none = np.zeros(phrases.FILTER_BITS // 64, dtype=np.uint64)
+    for counted in (phrases.count_phrases(table, none, none, 2), word_counts(table), gram_counts(table, 2)):
+        assert f"Coalesce {2 * spark.sparkContext.defaultParallelism}" in counted._jdf.queryExecution().executedPlan().toString()
