@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.functions import text as T
@@ -21,10 +21,15 @@ from loglex.session import checkpoint_root
 HAS_TEXT = r"[^ \t\n\x0B\f\r]"
 
 
+def trigrams(text: Column) -> Column:
+    """All trigrams of a text's padded words, in order."""
+    padded = F.transform(T.words(text), lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
+    return F.flatten(F.transform(padded, lambda w: T.word_ngrams(w, 3)))
+
+
 def trigrams_of(df: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
-    """(keys..., ngram, n): trigram occurrences per row, pre-aggregated."""
-    padded = F.transform(T.words(F.col(text_col)), lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
-    grams = df.select(*keys, F.explode(F.flatten(F.transform(padded, lambda w: T.word_ngrams(w, 3)))).alias("ngram"))
+    """(keys..., ngram, n): trigram occurrences per key, pre-aggregated."""
+    grams = df.select(*keys, F.explode(trigrams(F.col(text_col))).alias("ngram"))
     return grams.groupBy(*keys, "ngram").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -45,13 +50,17 @@ def train(labelled: DataFrame, label_col: str = "lang", text_col: str = "line")
 
 
 def predict(df: DataFrame, model: DataFrame, defaults: dict, keys: list[str], text_col: str = "line") -> DataFrame:
-    """(keys..., lang_pred): the label with the highest log-likelihood per row."""
-    grams = trigrams_of(df, keys, text_col)
-    per_row = grams.groupBy(*keys).agg(F.sum("n").alias("_total"))
+    """(keys..., lang_pred): the label with the highest log-likelihood per row.
+
+    Trigrams are not counted per row first: few repeat within a line, and a task would
+    have to hold those of all its lines.
+    """
+    grams = df.select(*keys, F.explode(trigrams(F.col(text_col))).alias("ngram"))
+    per_row = df.groupBy(*keys).agg(F.sum(F.size(trigrams(F.col(text_col)))).alias("_total"))
     partial = (
         grams.join(model, "ngram")
         .groupBy(*keys, "lang")
-        .agg(F.sum(F.col("n") * F.col("delta")).alias("_s"))
+        .agg(F.sum("delta").alias("_s"))
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("lang", "_s"))).alias("_partial"))
     )
@@ -84,7 +93,8 @@ def holdout_accuracy(corpus: DataFrame, folds: int = 5, min_words: int = 5) -> D
     # over the list of distinct files (one small row per file), not over lines.
     files = labelled.select("corpus_file").distinct()
     ranked = files.withColumn("_r", F.row_number().over(Window.orderBy(F.xxhash64("corpus_file"), "corpus_file")))
-    held_files = ranked.filter(F.col("_r") % folds == 0).select("corpus_file")
+    # Sent to every task, so that the lines of a large file don't have to meet in one.
+    held_files = F.broadcast(ranked.filter(F.col("_r") % folds == 0).select("corpus_file"))
     model, defaults = train(labelled.join(held_files, "corpus_file", "left_anti"))
     test = labelled.join(held_files, "corpus_file", "left_semi").filter(F.size(T.words(F.col("line"))) >= min_words)
     predicted = predict(test, model, defaults, ["corpus_file", "line_no"]).join(

@@ -92,3 +92,13 @@ def test_anomaly_minutes_find_a_spike(spark):
     lines.append(log_line("10.0.0.7", "/a", when="01/Jan/0001:00:00:00"))  # a made-up junk date
     got = B.anomaly_minutes(lines_of(spark, lines)).collect()
     assert [r.minute for r in got if r.direction == "high"] == [spike]
+
+
+def test_language_scores_hold_no_trigram_table_per_line(spark):
+    from loglex.operators import language
+
+    lines = spark.createDataFrame([("a", 1, "en", "the house"), ("b", 1, "de", "das Haus")], "corpus_file string, line_no long, lang string, line string")
+    scored = language.predict(lines, *language.train(lines), ["corpus_file", "line_no"])
+    grouped = [x for x in scored._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [corpus_file" in x]
+    assert grouped and not any("ngram" in x.split("]")[0] for x in grouped)
+    assert {r.corpus_file: r.lang_pred for r in scored.collect()} == {"a": "en", "b": "de"}
