@@ -136,16 +136,31 @@ def log_gamma(x: Column) -> Column:
     return (z - 0.5) * F.ln(z) - z + 0.5 * math.log(2 * math.pi) + series - F.ln(below)
 
 
-def bits(grams: DataFrame) -> DataFrame:
-    """The eight bits of each gram's last byte: node and bit, besides the columns of ``grams``.
+def context(place: Column) -> Column:
+    """The bytes before the last one of a gram or node."""
+    return F.shiftright(place, 8)
+
+
+def step(gram: Column, k: Column) -> tuple[Column, Column]:
+    """The node at which bit ``k`` (from 0) of a gram's last byte is read, and that bit.
 
     A node is the context, followed by a byte that holds a 1 and the bits before this one.
     """
-    byte, k = F.col("gram").bitwiseAND(255), F.col("k")
+    byte = gram.bitwiseAND(255)
     before = F.call_function("shiftright", byte, 8 - k) + F.call_function("shiftleft", F.lit(1), k)
-    bit = F.call_function("shiftright", byte, 7 - k).bitwiseAND(1)
-    each = grams.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    return each.withColumns({"node": F.col("gram") - byte + before, "bit": bit}).drop("k")
+    return gram - byte + before, F.call_function("shiftright", byte, 7 - k).bitwiseAND(1)
+
+
+def bits(grams: DataFrame) -> DataFrame:
+    """The eight bits of each gram's last byte: context, node and bit, besides the columns of ``grams``.
+
+    Grams are dealt out by context first, so what is counted by context and node stays in
+    place, and no row per bit is shuffled.
+    """
+    node, bit = step(F.col("gram"), F.col("k"))
+    dealt = grams.withColumn("context", context(F.col("gram"))).repartition("context")
+    each = dealt.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    return each.withColumns({"node": node, "bit": bit}).drop("k")
 
 
 def predictions(grams: DataFrame, depth: int) -> DataFrame:
@@ -155,7 +170,7 @@ def predictions(grams: DataFrame, depth: int) -> DataFrame:
     scaled to one.
     """
     ones = F.col("learned") * F.col("bit")
-    level = bits(grams).groupBy("node").agg(F.sum(F.col("learned") - ones).alias("zeros"), F.sum(ones).alias("ones"))
+    level = bits(grams).groupBy("context", "node").agg(F.sum(F.col("learned") - ones).alias("zeros"), F.sum(ones).alias("ones"))
     levels = []
     for d in range(depth, -1, -1):
         zeros, ones = F.col("zeros"), F.col("ones")
@@ -190,10 +205,22 @@ def predictions(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
-    """The log10 probability of each gram's last byte after the bytes before it: gram, n, score."""
-    p = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    guessed = bits(grams).join(predictions(grams, depth), "node")
-    return guessed.groupBy("gram").agg(F.first("n").alias("n"), F.sum(F.log10(p)).alias("score"))
+    """The log10 probability of each gram's last byte after the bytes before it: gram, n, score.
+
+    A context's nodes, of which there are 255 at most, come as one map, so that a gram finds
+    its eight in one row.
+    """
+    nodes = predictions(grams, depth).withColumn("context", context(F.col("node"))).repartition("context")
+    known = nodes.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "p"))).alias("ones"))
+
+    def log_p(k: Column) -> Column:
+        node, bit = step(F.col("gram"), k)
+        one = F.element_at("ones", node)
+        # Rounding can take a probability to 0 or below, which has no logarithm; such a bit adds nothing.
+        return F.coalesce(F.log10(F.when(bit == 1, one).otherwise(1 - one)), F.lit(0.0))
+
+    score = F.aggregate(F.sequence(F.lit(0), F.lit(7)), F.lit(0.0), lambda total, k: total + log_p(k))
+    return grams.withColumn("context", context(F.col("gram"))).join(known, "context").select("gram", "n", score.alias("score"))
 
 
 def common_values(values: DataFrame, names: list[str]) -> np.ndarray:

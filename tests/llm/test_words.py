@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglex.llm import phrases, spelling
-from loglex.llm.context_tree import END, gram_counts, score_texts, word_counts
+from loglex.llm.context_tree import END, gram_counts, gram_scores, score_texts, word_counts
 from loglex.llm.phrases import collocations
 from loglex.llm.queries import strongest_phrases, word_variants
 from loglex.llm.spelling import last_forms, spelling_variants
@@ -154,6 +154,13 @@ def test_scores_where_nothing_is_learned(spark):
     assert score_texts(rows.where("false")).count() == 0
 
 
+def test_bits_stay_with_their_context(spark):
+    grams = spark.createDataFrame([(0x616263, 2, 2), (0x616264, 1, 0), (0x626364, 1, 1)], "gram long, n long, learned long")
+    plan = gram_scores(grams.hint("merge"), 2)._jdf.queryExecution().executedPlan().toString()
+    dealt = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    assert "context" in dealt and not dealt & {"gram", "node"}
+
+
 def strongest(rows, least, most, longest=5):
     """All rows of collocations, by counting every phrase."""
     n, total, want = defaultdict(Counter), Counter(), []
