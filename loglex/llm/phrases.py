@@ -34,8 +34,12 @@ SAMPLE = 1 / 8
 CAUTION = 1 / 4
 #: Words are counted in blocks of about this many before they leave a task.
 BLOCK_WORDS = 1 << 19
+#: Where a task adds up the counts of its blocks, these can be smaller and take less memory.
+SMALL_BLOCK_WORDS = 1 << 17
 #: A task holds about this many counted phrases at most, and adds up the counts of its blocks.
 HELD_PHRASES = 1 << 19
+#: Counts leave a task in batches of this many rows, since Spark holds a whole batch outside its heap.
+BATCH_ROWS = 1 << 15
 UNLABELLED = "und"
 
 SPACE = b"\t\n\v\f\r "
@@ -55,8 +59,8 @@ class Block(NamedTuple):
     lang: np.ndarray
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Iterator[Block]:
-    """The words of the texts, many at a time. ``langs`` gets a number for each language met."""
+def _blocks(batches: Iterator[pa.RecordBatch], langs: dict[str, int], size: int) -> Iterator[Block]:
+    """The words of the texts, about ``size`` at a time. ``langs`` gets a number for each language met."""
     parts, held, pieces_before = [], 0, 0
     for batch in batches:
         numbers = np.array([langs.setdefault(x, len(langs)) for x in batch.column("lang").to_pylist()], dtype=np.int64)
@@ -69,7 +73,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], langs: dict[str, int]) -> Iterato
             parts.append(Block(found.text, word_hashes(data, at)[0], piece, numbers[text]))
             row, held = row + len(at) - 1, held + len(found.text)
             pieces_before = (piece[-1] if len(piece) else pieces_before) + 1
-            if held >= BLOCK_WORDS:
+            if held >= size:
                 yield _joined(parts)
                 parts, held = [], 0
     if held:
@@ -111,6 +115,13 @@ def _neighbours(part: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(part[:-1] & part[1:] & (piece[: len(part) - 1] == piece[size - 1 :]))
 
 
+def in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``BATCH_ROWS``."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(first, BATCH_ROWS)
+
+
 def labelled(documents: DataFrame) -> DataFrame:
     return documents.select("text", F.coalesce("lang", F.lit(UNLABELLED)).alias("lang"))
 
@@ -121,7 +132,7 @@ def count_keys(documents: DataFrame, proposed: np.ndarray, sizes: range) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, int] = {}
-        for block in _blocks(batches, langs):
+        for block in _blocks(batches, langs, BLOCK_WORDS):
             at, phrases = np.arange(len(block.hashes)), _starts(list(langs))[block.lang]
             for size in range(1, sizes.stop):
                 phrases[at] = _longer(phrases[at], block.hashes[at + size - 1])
@@ -132,7 +143,8 @@ def count_keys(documents: DataFrame, proposed: np.ndarray, sizes: range) -> Data
                 likely[at] = has(proposed, phrases[at])
                 at = _neighbours(likely, block.piece, size + 1)
 
-    return labelled(documents).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = labelled(documents).mapInArrow(lambda batches: in_small_batches(count(batches)), "key long, n long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def added_up(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +185,7 @@ def count_phrases(documents: DataFrame, proposed: np.ndarray, frequent: np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, int] = {}
-        for block in _blocks(batches, numbers):
+        for block in _blocks(batches, numbers, SMALL_BLOCK_WORDS):
             langs = pa.array(list(numbers), pa.string())
             yield batch(0, langs, pa.array([""] * len(langs)), np.bincount(block.lang, minlength=len(langs)))
             at, phrases = np.arange(len(block.hashes)), _starts(list(numbers))[block.lang]
@@ -191,7 +203,7 @@ def count_phrases(documents: DataFrame, proposed: np.ndarray, frequent: np.ndarr
                 at = _neighbours(part, block.piece, size + 1)
                 counted = likely[at] & likely[at + 1]
 
-    counted = in_large_tasks(labelled(documents)).mapInArrow(lambda batches: added_up(count(batches)), COUNTS)
+    counted = in_large_tasks(labelled(documents)).mapInArrow(lambda batches: in_small_batches(added_up(count(batches))), COUNTS)
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 

@@ -221,6 +221,13 @@ def test_more_phrases_than_a_task_holds_leave_it(monkeypatch):
     assert sums == {"0": 1, "1": 2, "2": 2, "3": 2, "4": 2, "5": 1, "x": 5}
 
 
+def test_counts_leave_a_task_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "BATCH_ROWS", 4)
+    parts = list(phrases.in_small_batches(iter([pa.RecordBatch.from_pydict({"n": list(range(k))}) for k in (10, 0, 4)])))
+    assert [x.num_rows for x in parts] == [4, 4, 2, 4]
+    assert [n for x in parts for n in x.column("n").to_pylist()] == [*range(10), *range(4)]
+
+
 def test_many_small_partitions_are_counted_in_few_tasks(spark):
     table = spark.createDataFrame([("a b", "en", False)] * 80, "text string, lang string, held_out boolean").repartition(40)
     none = np.zeros(phrases.FILTER_BITS // 64, dtype=np.uint64)
